@@ -45,6 +45,7 @@ from mlbatch.operators.text import (
     vocabulary_size_approx as _vocabulary_size_approx,
 )
 from mlbatch.operators.tuning import best_params, cross_validate, grid_scores
+from mlbatch.plans.sql_cells import SQL_ASCII_WHITESPACE, sql_trim, sql_unit
 from mlbatch.session import input_fingerprint, path_exists, scratch_path, work_path
 from mlbatch.sources.tables import read_posts, table_path
 
@@ -411,3 +412,101 @@ def post_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     combos = grid(GRID_BUCKETS, GRID_TREES, GRID_DEPTHS)
     shared = _model_key(spark, data_dir, "grid", tuple(combos)) + "/fold_scores"
     return run_sentiment_job(spark, data_dir, scratch_path(spark, "post_sentiment_job"), fold_scores_dir=shared)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_LATEST = "SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY version DESC) = 1"
+_USABLE = f"(sentiment IS NOT NULL AND {sql_trim('sentiment')} <> '')"
+_LABEL = f"CASE WHEN {_USABLE} THEN CASE WHEN contains(sentiment, '1') THEN 1.0 ELSE 0.0 END END"
+
+LATEST_POST_VERSIONS_SQL = _LATEST
+
+LABELED_POSTS_SQL = f"""
+SELECT post_id, {_LABEL} AS label, post_text
+FROM ({_LATEST}) l WHERE {_USABLE} AND post_text IS NOT NULL
+"""
+
+QUARANTINED_POSTS_SQL = f"""
+SELECT post_id, CASE WHEN post_text IS NULL THEN 'no_text' ELSE 'no_label' END AS reason, sentiment
+FROM ({_LATEST}) l WHERE NOT ({_USABLE} AND post_text IS NOT NULL)
+"""
+
+SENTIMENT_LABELS_SQL = f"SELECT post_id, sentiment, {_LABEL} AS label FROM ({_LATEST}) l"
+
+_SPLIT = f"SELECT post_id, label, post_text, {sql_unit(42, 'post_id')} < 0.7 AS is_train FROM ({LABELED_POSTS_SQL}) p"
+
+POSTS_SPLIT_SQL = f"SELECT post_id, label, is_train FROM ({_SPLIT}) s"
+
+_FOLDS = f"""
+SELECT post_id, label, post_text, CASE WHEN {sql_unit(7, 'post_id')} < 0.5 THEN 0 ELSE 1 END AS fold
+FROM ({_SPLIT}) s WHERE is_train
+"""
+
+POSTS_FOLDS_SQL = f"SELECT post_id, label, fold FROM ({_FOLDS}) f"
+
+POSTS_SPLIT_BY_TEXT_SQL = f"""
+SELECT post_id, (('0x' || substr(md5('42:' || post_text), 1, 8))::UBIGINT / 4294967296.0) < 0.7 AS is_train
+FROM ({LABELED_POSTS_SQL}) p
+"""
+
+SPLIT_LABEL_COUNTS_SQL = f"SELECT is_train, label, count(*) AS n_rows FROM ({_SPLIT}) s GROUP BY ALL"
+
+FOLD_LABEL_COUNTS_SQL = f"SELECT fold, label, count(*) AS n_rows FROM ({_FOLDS}) f GROUP BY ALL"
+
+MAJORITY_BASELINE_SQL = f"""
+WITH c AS (
+  SELECT count(*) FILTER (WHERE is_train AND label = 1.0) AS tp,
+         count(*) FILTER (WHERE is_train AND label <> 1.0) AS tn,
+         count(*) FILTER (WHERE NOT is_train AND label = 1.0) AS sp,
+         count(*) FILTER (WHERE NOT is_train) AS st
+  FROM ({_SPLIT}) s
+)
+SELECT CASE WHEN tp + tn > 0 THEN CASE WHEN tp >= tn THEN 1.0 ELSE 0.0 END END AS majority_label,
+       CASE WHEN tp + tn > 0 AND st > 0 THEN (CASE WHEN tp >= tn THEN sp ELSE st - sp END) / st END AS baseline_accuracy
+FROM c
+"""
+
+TEXT_ON_BOTH_SIDES_SQL = f"""
+SELECT post_text, count(*) FILTER (WHERE is_train) AS n_train, count(*) FILTER (WHERE NOT is_train) AS n_test
+FROM ({_SPLIT}) s GROUP BY post_text HAVING n_train > 0 AND n_test > 0
+"""
+
+_STAND_IN = f"""
+SELECT post_id, label, length(post_text)::DOUBLE AS score,
+       CASE WHEN length(post_text) >= 60 THEN 1.0 ELSE 0.0 END AS prediction
+FROM ({_SPLIT}) s WHERE NOT is_train
+"""
+
+STAND_IN_CONFUSION_SQL = f"SELECT label, prediction, count(*) AS n_rows FROM ({_STAND_IN}) t GROUP BY ALL"
+
+STAND_IN_ACCURACY_SQL = f"SELECT avg(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) AS accuracy FROM ({_STAND_IN}) t"
+
+STAND_IN_ACCURACY_PERCENT_SQL = f"""
+SELECT floor(round(100.0 * accuracy, 9) + 0.5)::BIGINT AS accuracy_percent FROM ({STAND_IN_ACCURACY_SQL}) a
+"""
+
+STAND_IN_AUC_SQL = f"""
+WITH g AS (
+  SELECT score, count(*) FILTER (WHERE label = 1.0) AS pos, count(*) FILTER (WHERE label <> 1.0) AS neg
+  FROM ({_STAND_IN}) t GROUP BY score
+), c AS (
+  SELECT pos, neg, coalesce(sum(neg) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+  FROM g
+)
+SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (below + 0.5 * neg)) / (sum(pos) * sum(neg)) END AS auc FROM c
+"""
+
+_TOKENS = f"""
+CASE WHEN post_text = '' THEN ['']
+     WHEN rtrim(post_text, {SQL_ASCII_WHITESPACE}) = '' THEN []::VARCHAR[]
+     ELSE regexp_split_to_array(lower(rtrim(post_text, {SQL_ASCII_WHITESPACE})), '[ \\t\\n\\v\\f\\r]') END
+"""
+
+POST_TOKENS_SQL = f"SELECT post_id, {_TOKENS} AS tokens FROM ({LABELED_POSTS_SQL}) p"
+
+TOKEN_DOCUMENT_COUNTS_SQL = f"""
+SELECT token, count(DISTINCT post_id) AS n_docs, count(*) AS n_occurrences
+FROM (SELECT post_id, unnest(tokens) AS token FROM ({POST_TOKENS_SQL}) t) u
+GROUP BY token
+"""
