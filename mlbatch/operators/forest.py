@@ -69,10 +69,12 @@ def stable_layout(df: DataFrame, key: str, partitions: int | None = None) -> Dat
 def score_columns(num_trees: int) -> list:
     """raw_0, raw_1 (summed tree probabilities), prob_1 = raw_1 / trees and the prediction."""
     raw = vector_to_array("rawPrediction")
+    # A forest fitted on negatives only knows one class; its vote for 1.0 is then zero.
+    raw_1 = F.coalesce(F.get(raw, 1), F.lit(0.0))
     return [
         raw[0].alias("raw_0"),
-        raw[1].alias("raw_1"),
-        (raw[1] / F.lit(float(num_trees))).alias("prob_1"),
+        raw_1.alias("raw_1"),
+        (raw_1 / F.lit(float(num_trees))).alias("prob_1"),
         F.col("prediction").cast("double").alias("prediction"),
     ]
 
