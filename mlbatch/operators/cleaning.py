@@ -19,10 +19,16 @@ from mlbatch.sources.schemas import FUEL_NUMERIC_COLUMNS
 def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, for inputs whose repeated keys are identical re-deliveries.
 
-    Spark plans this as a hash aggregate with a map-side partial step, so a key delivered many
-    times collapses before the shuffle and a hot key cannot overload one task.
+    Because a repeated key always repeats the whole row, de-duplicating whole rows gives one row
+    per key. Whole-row ``distinct`` is a hash aggregate with a map-side partial step, so a key
+    delivered many times collapses before the shuffle and a hot key cannot overload one task;
+    ``dropDuplicates(keys)`` would instead keep ``first()`` of each string column, which Spark
+    can only run as a sort-based aggregate.
     """
-    return df.dropDuplicates(list(keys))
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns {missing} are not in the table")
+    return df.distinct()
 
 
 def latest_version(df: DataFrame, key: str, version: str) -> DataFrame:
