@@ -366,3 +366,89 @@ SCALED_HOLDOUT_SQL = f"""
 SELECT record_id, {sql_unit(42, 'record_id')} < 0.8 AS is_train, {", ".join(f"{_z(f)} AS {f}" for f in FEATURES)}
 FROM ({TYPED_FUEL_RECORDS_SQL}) t CROSS JOIN ({_STATS}) s
 """
+
+
+def _ridge_sql(reg_params: tuple[float, ...]) -> str:
+    """Per penalty: the three standardised coefficients by Cramer's rule, intercept and scaler."""
+    lams = ", ".join(f"({float(v)}::DOUBLE)" for v in reg_params)
+    return f"""
+WITH s AS (
+  SELECT count(*) AS n, avg(mpg) AS ym, stddev_pop(mpg) AS ys,
+    avg(displacement) AS m1, avg(weight) AS m2, avg(acceleration) AS m3,
+    CASE WHEN stddev_samp(displacement) > 0 THEN 1 / stddev_samp(displacement) ELSE 0 END AS i1,
+    CASE WHEN stddev_samp(weight) > 0 THEN 1 / stddev_samp(weight) ELSE 0 END AS i2,
+    CASE WHEN stddev_samp(acceleration) > 0 THEN 1 / stddev_samp(acceleration) ELSE 0 END AS i3,
+    covar_pop(displacement, displacement) AS c11, covar_pop(displacement, weight) AS c12,
+    covar_pop(displacement, acceleration) AS c13, covar_pop(weight, weight) AS c22,
+    covar_pop(weight, acceleration) AS c23, covar_pop(acceleration, acceleration) AS c33,
+    covar_pop(displacement, mpg) AS d1, covar_pop(weight, mpg) AS d2, covar_pop(acceleration, mpg) AS d3
+  FROM ({_TRAIN}) tr
+), lam AS (SELECT * FROM (VALUES {lams}) v(reg_param)),
+a AS (
+  SELECT lam.reg_param, s.*,
+    CASE WHEN lam.reg_param > 0 THEN lam.reg_param / ys ELSE 0 END AS k,
+    d1 * i1 AS b1, d2 * i2 AS b2, d3 * i3 AS b3
+  FROM s CROSS JOIN lam
+), m AS (
+  SELECT *, c11 * i1 * i1 * (1 + k) AS a11, c12 * i1 * i2 AS a12, c13 * i1 * i3 AS a13,
+         c22 * i2 * i2 * (1 + k) AS a22, c23 * i2 * i3 AS a23, c33 * i3 * i3 * (1 + k) AS a33
+  FROM a
+), d AS (
+  SELECT *, a11 * (a22 * a33 - a23 * a23) - a12 * (a12 * a33 - a23 * a13) + a13 * (a12 * a23 - a22 * a13) AS det
+  FROM m
+)
+SELECT reg_param, ym AS intercept, m1, m2, m3, i1, i2, i3,
+  (b1 * (a22 * a33 - a23 * a23) - a12 * (b2 * a33 - a23 * b3) + a13 * (b2 * a23 - a22 * b3)) / det AS beta1,
+  (a11 * (b2 * a33 - a23 * b3) - b1 * (a12 * a33 - a23 * a13) + a13 * (a12 * b3 - b2 * a13)) / det AS beta2,
+  (a11 * (a22 * b3 - b2 * a23) - a12 * (a12 * b3 - b2 * a13) + b1 * (a12 * a23 - a22 * a13)) / det AS beta3
+FROM d
+"""
+
+
+_RIDGE_ONE = _ridge_sql((1.0,))
+_PREDICT = "r.intercept + r.beta1 * (te.displacement - r.m1) * r.i1 + r.beta2 * (te.weight - r.m2) * r.i2 + r.beta3 * (te.acceleration - r.m3) * r.i3"
+
+RIDGE_TERMS_SQL = f"""
+SELECT 'displacement' AS term, beta1 AS value FROM ({_RIDGE_ONE}) r UNION ALL
+SELECT 'weight', beta2 FROM ({_RIDGE_ONE}) r UNION ALL
+SELECT 'acceleration', beta3 FROM ({_RIDGE_ONE}) r UNION ALL
+SELECT 'intercept', intercept FROM ({_RIDGE_ONE}) r
+"""
+
+RIDGE_TEST_PREDICTIONS_SQL = f"""
+SELECT te.record_id, te.mpg AS label, {_PREDICT} AS prediction
+FROM ({_TEST}) te CROSS JOIN ({_RIDGE_ONE}) r
+"""
+
+_FIT = f"""
+SELECT count(*) AS n, sum((label - prediction) * (label - prediction)) AS sse, var_pop(label) AS var_y
+FROM ({RIDGE_TEST_PREDICTIONS_SQL}) p
+"""
+
+TEST_R2_SQL = f"SELECT CASE WHEN n > 0 AND var_y > 0 THEN 1 - sse / (var_y * n) END AS r2 FROM ({_FIT}) f"
+
+TEST_RMSE_SQL = f"SELECT CASE WHEN n > 0 THEN sqrt(sse / n) END AS rmse FROM ({_FIT}) f"
+
+HOLDOUT_REPORT_SQL = f"""
+SELECT (SELECT count(*) FROM ({_TRAIN}) tr) AS n_train, f.n AS n_test,
+       CASE WHEN f.n > 0 AND f.var_y > 0 THEN 1 - f.sse / (f.var_y * f.n) END AS r2,
+       CASE WHEN f.n > 0 THEN sqrt(f.sse / f.n) END AS rmse
+FROM ({_FIT}) f
+"""
+
+REGRESSION_JOB_REPORT_SQL = f"""
+SELECT h.*, r.beta1 AS coef_displacement, r.beta2 AS coef_weight, r.beta3 AS coef_acceleration, r.intercept
+FROM ({HOLDOUT_REPORT_SQL}) h CROSS JOIN ({_RIDGE_ONE}) r
+"""
+
+_RIDGE_SWEEP = _ridge_sql(SWEEP_REG_PARAMS)
+
+PENALTY_SWEEP_SQL = f"""
+WITH r AS ({_RIDGE_SWEEP}),
+p AS (SELECT r.reg_param, te.mpg AS label, {_PREDICT} AS prediction FROM ({_TEST}) te CROSS JOIN r),
+f AS (SELECT reg_param, count(*) AS n, sum((label - prediction) * (label - prediction)) AS sse, var_pop(label) AS var_y FROM p GROUP BY reg_param)
+SELECT r.reg_param, r.beta1 AS coef_displacement, r.beta2 AS coef_weight, r.beta3 AS coef_acceleration, r.intercept,
+       CASE WHEN f.n > 0 AND f.var_y > 0 THEN 1 - f.sse / (f.var_y * f.n) END AS r2,
+       CASE WHEN f.n > 0 THEN sqrt(f.sse / f.n) END AS rmse
+FROM r LEFT JOIN f USING (reg_param)
+"""

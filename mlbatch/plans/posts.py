@@ -71,7 +71,9 @@ def posts_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_posts(posts_latest_version(spark, data_dir).select("post_id", "version", "sentiment", "post_text"))
+    # Project before the aggregate: columns inside max_by's payload cannot be pruned afterwards.
+    needed = read_posts(spark, data_dir).select("post_id", "version", "sentiment", "post_text")
+    return label_posts(latest_version(needed, "post_id", "version"))
 
 
 def posts_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,7 +327,8 @@ def best_model_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame
 def posts_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every current post with text, labelled or not, with the selected model."""
     params, _, model = _best(spark, data_dir)
-    current = posts_latest_version(spark, data_dir).where(F.col("post_text").isNotNull()).select("post_id", "post_text")
+    needed = read_posts(spark, data_dir).select("post_id", "version", "post_text")
+    current = latest_version(needed, "post_id", "version").where(F.col("post_text").isNotNull())
     scored = model.transform(current)
     return scored.select("post_id", *score_columns(params.num_trees)).select(
         "post_id", "prob_1", F.when(F.col("prob_1") > 0.5, 1.0).otherwise(0.0).alias("prediction")

@@ -24,6 +24,13 @@ CASES = [
     (fuel.fuel_preview, fuel.FUEL_PREVIEW_SQL),
     (fuel.fuel_scaler_stats, fuel.TRAIN_SCALER_STATS_SQL),
     (fuel.fuel_scaled_holdout, fuel.SCALED_HOLDOUT_SQL),
+    (fuel.ridge_fit, fuel.RIDGE_TERMS_SQL),
+    (fuel.ridge_predict, fuel.RIDGE_TEST_PREDICTIONS_SQL),
+    (fuel.regression_r2, fuel.TEST_R2_SQL),
+    (fuel.regression_rmse, fuel.TEST_RMSE_SQL),
+    (fuel.regression_holdout_report, fuel.HOLDOUT_REPORT_SQL),
+    (fuel.ridge_regparam_sweep, fuel.PENALTY_SWEEP_SQL),
+    (fuel.fuel_regression_job, fuel.REGRESSION_JOB_REPORT_SQL),
     (cars.car_specs_encoded, cars.ENCODED_CAR_SPECS_SQL),
     (cars.car_specs_quarantine, cars.QUARANTINED_CAR_SPECS_SQL),
     (cars.car_specs_dedup, cars.DEDUPLICATED_CAR_SPECS_SQL),
