@@ -46,6 +46,7 @@ from mlbatch.operators.text import (
 )
 from mlbatch.operators.tuning import best_params, cross_validate, grid_scores
 from mlbatch.plans.sql_cells import SQL_ASCII_WHITESPACE, sql_trim, sql_unit
+from mlbatch.plans.sql_hashing import bucket_cte
 from mlbatch.session import input_fingerprint, path_exists, scratch_path, work_path
 from mlbatch.sources.tables import read_posts, table_path
 
@@ -513,3 +514,55 @@ SELECT token, count(DISTINCT post_id) AS n_docs, count(*) AS n_occurrences
 FROM (SELECT post_id, unnest(tokens) AS token FROM ({POST_TOKENS_SQL}) t) u
 GROUP BY token
 """
+
+
+def _term_counts_sql(rows_sql: str) -> str:
+    """(post_id, bucket, tf) over 1000 buckets for the posts of ``rows_sql`` (post_id, post_text)."""
+    return f"""
+WITH toks AS (SELECT post_id, unnest({_TOKENS}) AS token FROM ({rows_sql}) r),
+distinct_tokens AS (SELECT DISTINCT token FROM toks),
+{bucket_cte("SELECT token FROM distinct_tokens", (NUM_BUCKETS,))}
+SELECT toks.post_id, CAST(hashed.b{NUM_BUCKETS} AS INTEGER) AS bucket, CAST(count(*) AS DOUBLE) AS tf
+FROM toks JOIN hashed USING (token) GROUP BY ALL
+"""
+
+
+def _idf_sql(rows_sql: str) -> str:
+    return f"""
+WITH counts AS ({_term_counts_sql(rows_sql)}),
+df AS (SELECT bucket, count(*) AS doc_freq FROM counts GROUP BY bucket),
+n AS (SELECT count(*) AS n FROM ({rows_sql}) r)
+SELECT CAST(b.range AS INTEGER) AS bucket, coalesce(df.doc_freq, 0) AS doc_freq,
+       ln((n.n + 1.0) / (coalesce(df.doc_freq, 0) + 1.0)) AS idf
+FROM range({NUM_BUCKETS}) b LEFT JOIN df ON df.bucket = b.range CROSS JOIN n
+"""
+
+
+POST_TERM_COUNTS_SQL = _term_counts_sql(LABELED_POSTS_SQL)
+
+POST_IDF_SQL = _idf_sql(LABELED_POSTS_SQL)
+
+POST_TFIDF_SQL = f"""
+SELECT c.post_id, c.bucket, c.tf * i.idf AS weight
+FROM ({POST_TERM_COUNTS_SQL}) c JOIN ({POST_IDF_SQL}) i USING (bucket)
+"""
+
+TOKEN_BUCKET_COLLISIONS_SQL = f"""
+WITH distinct_tokens AS (SELECT DISTINCT unnest(tokens) AS token FROM ({POST_TOKENS_SQL}) t),
+{bucket_cte("SELECT token FROM distinct_tokens", GRID_BUCKETS)}
+""" + " UNION ALL ".join(
+    f"""SELECT {n} AS num_features, sum(c) AS n_tokens, count(*) AS n_buckets_used, max(c) AS max_tokens_per_bucket
+FROM (SELECT b{n}, count(*) AS c FROM hashed GROUP BY b{n}) g{n}"""
+    for n in GRID_BUCKETS
+)
+
+FOLD_IDF_SQL = " UNION ALL ".join(
+    f"SELECT {f} AS fold, * FROM ({_idf_sql(f'SELECT post_id, post_text FROM ({_FOLDS}) x WHERE fold <> {f}')}) i{f}"
+    for f in (0, 1)
+)
+
+HOLDOUT_TFIDF_SQL = f"""
+SELECT c.post_id, c.bucket, c.tf * i.idf AS weight
+FROM ({_term_counts_sql(f"SELECT post_id, post_text FROM ({_SPLIT}) s WHERE NOT is_train")}) c
+JOIN ({_idf_sql(f"SELECT post_id, post_text FROM ({_SPLIT}) s WHERE is_train")}) i USING (bucket)
+"""

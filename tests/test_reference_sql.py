@@ -59,6 +59,12 @@ CASES = [
     (posts.roc_auc, posts.STAND_IN_AUC_SQL),
     (posts.post_tokens, posts.POST_TOKENS_SQL),
     (posts.token_document_frequency, posts.TOKEN_DOCUMENT_COUNTS_SQL),
+    (posts.post_term_counts, posts.POST_TERM_COUNTS_SQL),
+    (posts.post_idf, posts.POST_IDF_SQL),
+    (posts.post_tfidf, posts.POST_TFIDF_SQL),
+    (posts.hashing_collision_report, posts.TOKEN_BUCKET_COLLISIONS_SQL),
+    (posts.idf_per_fold, posts.FOLD_IDF_SQL),
+    (posts.tfidf_holdout, posts.HOLDOUT_TFIDF_SQL),
     (streams.posts_stream_labeling, streams.STREAM_LABELED_POSTS_SQL),
     (streams.posts_stream_label_counts, streams.STREAM_LABEL_COUNTS_SQL),
     (streams.posts_stream_hourly_counts, streams.HOURLY_POST_COUNTS_SQL),
@@ -79,3 +85,11 @@ ODD_CASES = [c for c in CASES if c[0].__module__ != streams.__name__]
 @pytest.mark.parametrize("query, sql", ODD_CASES, ids=[q.__name__ for q, _ in ODD_CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, query, sql):
     assert rows_of(query(spark, odd_dir)) == duckdb_rows(sql, odd_dir)
+
+
+def test_approximations_stay_within_tolerance(spark, sf0001):
+    exact_tokens = posts.hashing_collision_report(spark, sf0001).first()["n_tokens"]
+    approx_tokens = posts.vocabulary_size_approx(spark, sf0001).first()["n_tokens"]
+    assert abs(approx_tokens - exact_tokens) <= 0.05 * exact_tokens
+    exact_auc = posts.roc_auc(spark, sf0001).first()["auc"]
+    assert abs(posts.roc_auc_binned(spark, sf0001).first()["auc"] - exact_auc) <= 0.01
