@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FOREST_SEED = 1
+# Node ids are cached between levels and more nodes are split per pass; the trees are unchanged.
+TRAINING_SETTINGS = {"cacheNodeIds": True, "maxMemoryInMB": 512}
 
 
 @dataclass(frozen=True)
@@ -51,6 +53,7 @@ def text_pipeline(
             subsamplingRate=1.0,
             featureSubsetStrategy="auto",
             seed=seed,
+            **TRAINING_SETTINGS,
         ),
     ]
     return Pipeline(stages=stages)

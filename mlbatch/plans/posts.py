@@ -325,6 +325,22 @@ def best_model_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def sentiment_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reliability of the selected model's probabilities on the test posts.
+
+    Test posts are binned by prob_1 into tenths (bin 9 includes 1.0); per bin: post count, mean
+    predicted probability and the observed share of positive labels. A well-calibrated model has
+    the two close in every bin.
+    """
+    scored = best_model_test_predictions(spark, data_dir)
+    bin_index = F.least(F.floor(F.col("prob_1") * 10), F.lit(9)).cast("int")
+    return scored.groupBy(bin_index.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.avg("prob_1").alias("mean_prob_1"),
+        F.avg((F.col("label") == 1.0).cast("double")).alias("positive_rate"),
+    )
+
+
 def posts_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every current post with text, labelled or not, with the selected model."""
     params, _, model = _best(spark, data_dir)

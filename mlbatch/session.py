@@ -24,7 +24,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     setting gets a fresh folder of its own, so that single-machine runs work out of the box.
     """
     sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
