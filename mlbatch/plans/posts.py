@@ -61,6 +61,8 @@ FOREST = ForestParams(num_features=1000, num_trees=50, max_depth=10)
 # Stand-in scorer for checking metrics without a model: long posts are predicted positive.
 STAND_IN_MIN_CHARS = 60
 CV_PARALLELISM = 4
+# Part of the key of saved models and search results; raise it when fitting changes.
+RESULTS_VERSION = 1
 
 
 # ---------------------------------------------------------------- versions and labels
@@ -243,7 +245,7 @@ def accuracy_percent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _model_key(spark: SparkSession, data_dir: str, *parts) -> str:
     fingerprint = input_fingerprint(spark, table_path(data_dir, "posts"))
-    tag = hashlib.sha1(repr((fingerprint, TRAIN_FRACTION, SPLIT_SEED, FOLD_SEED, FOREST_SEED, parts)).encode()).hexdigest()[:16]
+    tag = hashlib.sha1(repr((RESULTS_VERSION, fingerprint, TRAIN_FRACTION, SPLIT_SEED, FOLD_SEED, FOREST_SEED, parts)).encode()).hexdigest()[:16]
     return work_path(spark, "posts", tag)
 
 

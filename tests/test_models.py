@@ -147,3 +147,11 @@ def test_fuel_report_laws(spark, sf0001):
     assert sweep[1.0]["coef_weight"] == pytest.approx(terms["weight"])
     job = fuel.fuel_regression_job(spark, sf0001).first()
     assert job["r2"] == pytest.approx(report["r2"])
+
+
+def test_car_fit_gains_little_from_another_round(spark, sf0001):
+    scaled, _, centres = cars._fitted(spark, sf0001)
+    _, before, after = lloyd_step(scaled, cars.FEATURES, centres)
+    assert after >= before * 0.99
+    costs = {r["k"]: r["cost"] for r in cars.kmeans_cost_by_k(spark, sf0001).collect()}
+    assert sorted(costs) == list(range(2, 9)) and all(c >= 0 for c in costs.values())
