@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mlbatch.operators.ordering import range_offsets, with_range_index
+from mlbatch.session import checkpoint_root
 
 
 def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -78,6 +79,7 @@ def roc_auc(df: DataFrame, score: str = "score", label: str = "label") -> DataFr
             F.count_if(F.col(label) != 1.0).alias("_neg"),
         )
     )
+    checkpoint_root(df.sparkSession)
     per_score = per_score.checkpoint()
     ranged, n_ranges = with_range_index(per_score, "_s")
     w = Window.partitionBy("_range").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
