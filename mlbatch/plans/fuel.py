@@ -21,6 +21,7 @@ from mlbatch.operators.cleaning import (
     type_fuel_records,
     typed_rows,
 )
+from mlbatch.operators.layout import preview
 from mlbatch.operators.metrics import regression_metrics
 from mlbatch.operators.ridge import fit_scaled_ridge
 from mlbatch.operators.sampling import split_by_key
@@ -109,7 +110,7 @@ def fuel_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuel_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The typed rows with the lowest record_ids (a top-k, not a full sort)."""
-    return fuel_records_typed(spark, data_dir).orderBy("record_id").limit(n)
+    return preview(fuel_records_typed(spark, data_dir), n, order_by="record_id")
 
 
 def fuel_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -155,3 +155,12 @@ def test_car_fit_gains_little_from_another_round(spark, sf0001):
     assert after >= before * 0.99
     costs = {r["k"]: r["cost"] for r in cars.kmeans_cost_by_k(spark, sf0001).collect()}
     assert sorted(costs) == list(range(2, 9)) and all(c >= 0 for c in costs.values())
+
+
+def test_rebalance_keeps_rows(spark):
+    from mlbatch.operators.layout import rebalance
+
+    df = spark.range(500).withColumnRenamed("id", "k")
+    out = rebalance(df, 3, "k")
+    assert out.rdd.getNumPartitions() == 3
+    assert sorted(r["k"] for r in out.collect()) == list(range(500))
