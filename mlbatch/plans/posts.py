@@ -60,7 +60,7 @@ GRID_DEPTHS = (5, 10)
 FOREST = ForestParams(num_features=1000, num_trees=50, max_depth=10)
 # Stand-in scorer for checking metrics without a model: long posts are predicted positive.
 STAND_IN_MIN_CHARS = 60
-CV_PARALLELISM = 4
+CV_PARALLELISM = 6
 # Part of the key of saved models and search results; raise it when fitting changes.
 RESULTS_VERSION = 1
 
