@@ -166,8 +166,8 @@ def run_clustering_job(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     """Encode, scale, fit and report; write encoded/, quarantine/, assignments/, centres/, report/."""
     out = out_dir.rstrip("/")
     checked = encoded_or_failed(spark, data_dir)
-    checked.write.mode("overwrite").parquet(f"{out}/_checked")
-    checked = spark.read.parquet(f"{out}/_checked")
+    checked.write.mode("overwrite").parquet(f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
     typed_rows(checked, ("spec_id", *FEATURES)).write.mode("overwrite").parquet(f"{out}/encoded")
     quarantined_rows(checked, "spec_id").write.mode("overwrite").parquet(f"{out}/quarantine")
     encoded = spark.read.parquet(f"{out}/encoded")

@@ -231,14 +231,15 @@ def ridge_regparam_sweep(spark: SparkSession, data_dir: str, reg_params=SWEEP_RE
 def run_regression_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Type, validate, correlate, split, scale, fit and evaluate; write every table to ``out_dir``.
 
-    Writes typed/, quarantine/, correlation/, scaler/, coefficients/, predictions/ and report/.
+    Writes checked/ (every record with its failure, if any), typed/, quarantine/, correlation/,
+    scaler/, coefficients/, predictions/ and report/.
     The typed table is written once and read back, so later steps start from stored rows rather
     than from the raw input's lineage.
     """
     out = out_dir.rstrip("/")
     checked = typed_or_failed(spark, data_dir)
-    checked.write.mode("overwrite").parquet(f"{out}/_checked")
-    checked = spark.read.parquet(f"{out}/_checked")
+    checked.write.mode("overwrite").parquet(f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
     typed = typed_rows(checked, FUEL_TYPED_COLUMNS)
     typed.write.mode("overwrite").parquet(f"{out}/typed")
     quarantined_rows(checked, "record_id").write.mode("overwrite").parquet(f"{out}/quarantine")
