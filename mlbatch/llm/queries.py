@@ -3,11 +3,39 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from mlbatch.llm.line_dedup import drop_common_lines
+from mlbatch.llm.mixing import mix_sources
 from mlbatch.llm.ngram_join import similar_documents
+from mlbatch.llm.sharding import shard_documents
 from mlbatch.llm.tables import read_corpus_table
+from mlbatch.llm.token_counts import count_tokens
 
 
 def document_similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its number of shingles and its group of similar documents."""
     return similar_documents(read_corpus_table(spark, data_dir, "documents"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mixture of all sources takes."""
+    mixed = mix_sources(read_corpus_table(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts of all documents and whether they exceed a context of 4096 tokens."""
+    return count_tokens(read_corpus_table(spark, data_dir, "documents"))
+
+
+def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's line counts and the digest of its text without common lines."""
+    kept = drop_common_lines(read_corpus_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document, with the bytes of both."""
+    sharded = shard_documents(read_corpus_table(spark, data_dir, "documents"))
+    return sharded.select("doc_id", "n_bytes", "shard", "shard_bytes")
