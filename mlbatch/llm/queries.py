@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mlbatch.llm.decontamination import benchmark_matches
 from mlbatch.llm.line_dedup import drop_common_lines
 from mlbatch.llm.mixing import mix_sources
 from mlbatch.llm.ngram_join import similar_documents
 from mlbatch.llm.sharding import shard_documents
 from mlbatch.llm.tables import read_corpus_table
 from mlbatch.llm.token_counts import count_tokens
+from mlbatch.llm.vector_search import top_inner_products
 
 
 def document_similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +41,17 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document, with the bytes of both."""
     sharded = shard_documents(read_corpus_table(spark, data_dir, "documents"))
     return sharded.select("doc_id", "n_bytes", "shard", "shard_bytes")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others."""
+    return top_inner_products(read_corpus_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in benchmark passages, and of which items."""
+    found = benchmark_matches(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
