@@ -9,9 +9,11 @@ from mlbatch.llm.decontamination import benchmark_matches
 from mlbatch.llm.line_dedup import drop_common_lines
 from mlbatch.llm.mixing import mix_sources
 from mlbatch.llm.ngram_join import similar_documents
+from mlbatch.llm.quality import score_quality
 from mlbatch.llm.sharding import shard_documents
 from mlbatch.llm.tables import read_corpus_table
 from mlbatch.llm.token_counts import count_tokens
+from mlbatch.llm.toxicity import score_toxicity
 from mlbatch.llm.vector_search import top_inner_products
 
 
@@ -55,3 +57,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity scores of all documents; a fifth of the labels is held out."""
+    return score_toxicity(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "labels"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality scores of all documents; a quarter of the labels is held out."""
+    return score_quality(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "labels"))

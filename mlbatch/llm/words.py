@@ -116,6 +116,11 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(out)
 
 
+def prefix_hashes(data: np.ndarray, words: Words, size: int) -> np.ndarray:
+    """Hash the first ``size`` bytes of every word, or all of a shorter one."""
+    return _hash_spans(data, words.starts, np.minimum(words.ends, words.starts + size))
+
+
 def _hash_long(word: np.ndarray) -> np.uint64:
     total = 0
     for k, at in enumerate(range(0, len(word), PIECE_BYTES)):
