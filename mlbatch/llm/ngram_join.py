@@ -158,6 +158,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     )
 
 
+def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
+    """Drop every document that is similar to one with a smaller ``doc_id``, directly or over others.
+
+    Of each group the document with the smallest ``doc_id`` stays, with all its columns. Rows that
+    repeat a ``doc_id`` count as one document; rows without one stay.
+    """
+    groups = similar_documents(docs)
+    ends = saved(groups.where("component_id < doc_id").select("doc_id").distinct())
+    return docs.join(broadcast_if_small(ends), "doc_id", "left_anti").select(*docs.columns)
+
+
 def _class_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) between classes of equal sets that span every group of similar ones."""
     unique = _unique_counts(docs.where("doc_id IS NOT NULL").mapInArrow(_screened, "gram long, owner long"))

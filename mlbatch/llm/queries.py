@@ -14,8 +14,12 @@ from mlbatch.llm.sharding import shard_documents
 from mlbatch.llm.tables import read_corpus_table
 from mlbatch.llm.token_counts import count_tokens
 from mlbatch.llm.toxicity import score_toxicity
+from mlbatch.llm.url_filter import judge_addresses
 from mlbatch.llm.vector_search import top_inner_products
 
+# Verdicts that hold whatever the words of an address say.
+ADDRESS_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
+
 
 def document_similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its number of shingles and its group of similar documents."""
@@ -67,3 +71,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality scores of all documents; a quarter of the labels is held out."""
     return score_quality(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "labels"))
+
+
+def page_address_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its address."""
+    return judge_addresses(read_corpus_table(spark, data_dir, "pages"), ADDRESS_RULES)
