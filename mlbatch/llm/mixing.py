@@ -16,9 +16,10 @@ from mlbatch.llm.tables import broadcast_if_small, saved
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-# Equal parts of the 63-bit key range; a source of a billion documents has a thousand in each.
-KEY_PARTS = 1 << 20
-_PART_SHIFT = 63 - 20
+# Equal parts of the 63-bit key range: few enough to add up in one task per source, and enough that one
+# part of the largest source can be sorted in another.
+PART_BITS = 12
+_PART_SHIFT = 63 - PART_BITS
 
 
 def word_count(text: str) -> Column:
