@@ -80,7 +80,9 @@ def _telling_buckets(rows: np.ndarray, buckets: np.ndarray, labels: np.ndarray)
 def fit_factorization_machine(rows: np.ndarray, buckets: np.ndarray, labels: np.ndarray) -> FactorizationMachine:
     """Minimise the logistic loss over all given texts with Adam, from a fixed start."""
     chosen = _telling_buckets(rows, buckets, labels) if len(labels) else np.zeros(0, np.int64)
-    known = np.isin(buckets, chosen)
+    telling = np.zeros(1 << BUCKET_BITS, dtype=bool)
+    telling[chosen] = True
+    known = telling[buckets]
     x = np.zeros((len(labels), len(chosen)), dtype=np.float32)
     x[rows[known], np.searchsorted(chosen, buckets[known])] = 1
     rate = (labels.sum() + 0.5) / (len(labels) + 1)
@@ -118,10 +120,8 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, usable: Column, label: st
     sample = labelled_documents(docs.withColumn("doc_id", F.col("doc_id").cast("long")), labels, label, usable, most_rows)
     table = sample.mapInArrow(_collect_terms, "doc_id long, label int, terms array<int>").toArrow().sort_by("doc_id").combine_chunks()
     terms = table.column("terms").combine_chunks()
-    sizes = np.diff(terms.offsets.to_numpy())
-    return fit_factorization_machine(
-        np.repeat(np.arange(table.num_rows), sizes), terms.flatten().to_numpy().astype(np.int64), table.column("label").to_numpy().astype(float)
-    )
+    rows = np.repeat(np.arange(table.num_rows, dtype=np.int32), np.diff(terms.offsets.to_numpy()))
+    return fit_factorization_machine(rows, terms.flatten().to_numpy(), table.column("label").to_numpy().astype(float))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0) -> DataFrame:
