@@ -94,14 +94,17 @@ def matching_rule(rules: Sequence[tuple[str, str]]) -> Column:
 
 
 def _word_counts(addresses: DataFrame) -> np.ndarray:
-    """In how many different hosts each hashed part occurs; at most ``TABLE_SIZE`` rows are collected."""
+    """In how many hosts besides a first each hashed part occurs; at most ``TABLE_SIZE`` rows are collected.
+
+    A part that a single host has is no evidence of a word, as it may be several words joined.
+    """
     parts = F.array_distinct(F.regexp_extract_all("host", F.lit(r"([\p{L}\p{N}]+)"), F.lit(1)))
     rows = (
         addresses.select("host").distinct().select(F.explode(parts).alias("part"))
         .groupBy((F.crc32("part") % TABLE_SIZE).alias("slot")).count().toArrow()
     )
     counts = np.zeros(TABLE_SIZE)
-    counts[rows.column("slot").to_numpy()] = rows.column("count").to_numpy()
+    counts[rows.column("slot").to_numpy()] = rows.column("count").to_numpy() - 1
     for word in SEED_WORDS:
         counts[_slot(word)] += SEED_COUNT
     return counts
