@@ -4,15 +4,18 @@
     python -m mlbatch clustering --data DATA_DIR --out OUT_DIR
     python -m mlbatch sentiment  --data DATA_DIR --out OUT_DIR
 
-On a cluster, submit the same module with spark-submit; the session comes from the submitter's
-settings (including ``spark.checkpoint.dir``). Without a master, a local session is created.
+On a cluster, zip the package and submit its main module; master and settings (including
+``spark.checkpoint.dir``) are those of the submission. Without a master, the job runs locally.
+
+    zip -r mlbatch.zip mlbatch
+    spark-submit --py-files mlbatch.zip mlbatch/__main__.py regression --data DATA_DIR --out OUT_DIR
 """
 
 from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
+from mlbatch.session import job_session
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -22,13 +25,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", required=True, help="folder for the job's output tables")
     args = parser.parse_args(argv)
 
-    active = SparkSession.getActiveSession()
-    if active is None:
-        from mlbatch.session import build_local_session
-
-        spark = build_local_session(f"mlbatch-{args.job}")
-    else:
-        spark = active
+    spark = job_session(f"mlbatch-{args.job}")
 
     from mlbatch.plans import cars, fuel, posts
 

@@ -90,12 +90,12 @@ def roc_auc(df: DataFrame, score: str = "score", label: str = "label") -> DataFr
             "_neg_before", F.col("_neg_before") + F.col("_offset")
         )
     totals = below.agg(
-        F.sum(F.col("_pos") * (F.col("_neg_before") + F.col("_neg") * 0.5)).alias("u"),
+        F.sum(F.col("_pos").cast("double") * (F.col("_neg_before") + F.col("_neg") * 0.5)).alias("u"),
         F.sum("_pos").alias("p"),
         F.sum("_neg").alias("q"),
     )
     return totals.select(
-        F.when((F.col("p") > 0) & (F.col("q") > 0), F.col("u") / (F.col("p") * F.col("q"))).alias("auc")
+        F.when((F.col("p") > 0) & (F.col("q") > 0), F.col("u") / F.col("p") / F.col("q")).alias("auc")
     )
 
 

@@ -245,18 +245,21 @@ def accuracy_percent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _model_key(spark: SparkSession, data_dir: str, *parts) -> str:
     fingerprint = input_fingerprint(spark, table_path(data_dir, "posts"))
-    tag = hashlib.sha1(repr((RESULTS_VERSION, fingerprint, TRAIN_FRACTION, SPLIT_SEED, FOLD_SEED, FOREST_SEED, parts)).encode()).hexdigest()[:16]
+    tag = hashlib.sha1(repr((RESULTS_VERSION, fingerprint, TRAIN_FRACTION, SPLIT_SEED, FOLD_SEED, FOREST_SEED, spark.conf.get("spark.sql.shuffle.partitions"), parts)).encode()).hexdigest()[:16]
     return work_path(spark, "posts", tag)
 
 
 def _fit_or_load(spark: SparkSession, data_dir: str, params: ForestParams) -> PipelineModel:
     """Fit the text model on the train rows, or load the copy an earlier run saved."""
     path = _model_key(spark, data_dir, "model", params) + "/model"
-    if path_exists(spark, path + "/metadata/_SUCCESS"):
+    # Spark writes a model's metadata before its stages, so only a marker of our own says it is whole.
+    complete = path + "-complete"
+    if path_exists(spark, complete + "/_SUCCESS"):
         return PipelineModel.load(path)
     train = _split(spark, data_dir).where("is_train")
     model = fit_text_model(train, params, "post_id")
     model.write().overwrite().save(path)
+    spark.range(1).write.mode("overwrite").parquet(complete)
     return PipelineModel.load(path)
 
 

@@ -93,6 +93,23 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
+def job_session(app_name: str) -> SparkSession:
+    """The session of a submitted job: the active one, else one with the submitted master.
+
+    spark-submit starts Python with a gateway to its own JVM, which holds the master and settings;
+    only a program started by itself gets a local session.
+    """
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        return active
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        builder = SparkSession.builder.appName(app_name)
+        for key, value in RECOMMENDED_CONF.items():
+            builder = builder.config(key, value)
+        return builder.getOrCreate()
+    return build_local_session(app_name)
+
+
 def build_local_session(app_name: str = "mlbatch", cores: str = "*") -> SparkSession:
     """A local session with the recommended settings, for command-line runs on one machine."""
     builder = (

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from mlbatch.session import list_dir
 
@@ -15,16 +15,14 @@ def read_parquet_stream(
     spark: SparkSession,
     path: str,
     schema: StructType,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A stream of the Parquet files arriving in ``path`` (optionally only those matching a glob)."""
+    """A stream of the Parquet files arriving in ``path``: a folder, a pattern or a single file."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    # As a pattern, a path may name a file as well as a folder; a plain path must be a folder.
+    return reader.parquet(path if any(c in path for c in "*?[{") else f"{path[:-1]}[{path[-1]}]")
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -42,7 +40,7 @@ def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFram
     Without any batch folder yet, the result is empty.
     """
     if not any(name.startswith("batch_id=") for name in list_dir(spark, root)):
-        return spark.createDataFrame([], schema.add("batch_id", "long"))
+        return spark.createDataFrame([], StructType([*schema.fields, StructField("batch_id", LongType())]))
     return spark.read.schema(schema).option("basePath", root).parquet(f"{root.rstrip('/')}/batch_id=*")
 
 

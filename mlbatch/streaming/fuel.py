@@ -15,23 +15,21 @@ from mlbatch.operators.cleaning import FUEL_TYPED_COLUMNS, quarantined_rows, typ
 from mlbatch.sources.schemas import FUEL_RECORDS_SCHEMA
 from mlbatch.streaming.common import read_batches, run_available, write_batch
 
-# Bound on how far behind the newest row a re-delivered copy can arrive (for dedup state).
-REDELIVERY_DELAY = "4 days"
-
 COUNT_SCHEMA = T.StructType([T.StructField("n_rows", T.LongType())])
 
 
-def run_validation(stream: DataFrame, out_dir: str, checkpoint: str, delay: str = REDELIVERY_DELAY) -> None:
+def run_validation(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Type arriving records once each; write typed/, quarantine/ and row counts per batch."""
 
     def count_sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.agg(F.count(F.lit(1)).alias("n_rows")), f"{out_dir}/rows_read", batch_id)
 
-    unique = stream.withWatermark("loaded_at", delay).dropDuplicates(["record_id", "loaded_at"])
+    unique = stream.dropDuplicates(["record_id"])
 
     def record_sink(batch: DataFrame, batch_id: int) -> None:
         checked = type_fuel_records(batch).persist()
         try:
+            write_batch(batch.agg(F.count(F.lit(1)).alias("n_rows")), f"{out_dir}/records", batch_id)
             write_batch(typed_rows(checked, FUEL_TYPED_COLUMNS), f"{out_dir}/typed", batch_id)
             write_batch(quarantined_rows(checked, "record_id"), f"{out_dir}/quarantine", batch_id)
         finally:
@@ -76,19 +74,20 @@ def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def validation_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row: rows read, distinct records, typed and quarantined counts."""
-    rows_read = read_batches(spark, f"{out_dir}/rows_read", COUNT_SCHEMA).agg(
-        F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("n_rows_read")
+    rows_read, records = (
+        read_batches(spark, f"{out_dir}/{name}", COUNT_SCHEMA).agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n")).first()["n"]
+        for name in ("rows_read", "records")
     )
     typed = typed_table(spark, out_dir).agg(F.count(F.lit(1)).alias("n_typed"))
     quarantined = quarantine_table(spark, out_dir).agg(F.count(F.lit(1)).alias("n_quarantined"))
-    r, t, q = rows_read.first(), typed.first(), quarantined.first()
+    t, q = typed.first(), quarantined.first()
     schema = "n_rows_read bigint, n_records bigint, n_typed bigint, n_quarantined bigint"
     return spark.createDataFrame(
-        [(r["n_rows_read"], t["n_typed"] + q["n_quarantined"], t["n_typed"], q["n_quarantined"])], schema
+        [(rows_read, records, t["n_typed"], q["n_quarantined"])], schema
     )
 
 
-def fuel_stream(spark: SparkSession, source: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def fuel_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     from mlbatch.streaming.common import read_parquet_stream
 
-    return read_parquet_stream(spark, source, FUEL_RECORDS_SCHEMA, file_glob, max_files_per_trigger)
+    return read_parquet_stream(spark, source, FUEL_RECORDS_SCHEMA, max_files_per_trigger)

@@ -14,23 +14,20 @@ again with the same checkpoint resumes where the last run stopped, without loss
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Tokenizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from mlbatch.functions.encode import label_contains
 from mlbatch.operators.cleaning import label_posts
 from mlbatch.operators.forest import score_columns
 from mlbatch.streaming.common import read_batches, run_available, write_batch
 
-# Bound on how far behind the newest row a re-delivered copy can arrive (for dedup state).
-REDELIVERY_DELAY = "4 days"
-LATE_AFTER = dt.timedelta(hours=2)
+LATE_AFTER_SECONDS = 2 * 3600
 
 
 def _latest_per_post(stream: DataFrame, columns: list[str]) -> DataFrame:
@@ -137,64 +134,22 @@ def current_scores(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest.where(F.col("s.prob_1").isNotNull()).select("post_id", "s.prob_1", "s.prediction")
 
 
-# ---------------------------------------------------------------- delta-emitting state machines
+# ---------------------------------------------------------------- counts of current posts
 
-LABEL_DELTA_SCHEMA = T.StructType(
-    [T.StructField("label", T.DoubleType()), T.StructField("delta", T.LongType())]
-)
-LABEL_STATE_SCHEMA = T.StructType(
-    [T.StructField("version", T.IntegerType()), T.StructField("label_code", T.IntegerType())]
-)
 
-
-def _label_code(label) -> int:
-    return 2 if label is None or pd.isna(label) else int(label)
-
-
-def _code_label(code: int):
-    return None if code == 2 else float(code)
-
-
-def _label_changes(key, pdfs, state):
-    """Per post: when a higher version arrives, retract the old label and count the new one."""
-    best_version, best_label = None, None
-    for pdf in pdfs:
-        if pdf.empty:
-            continue
-        row = pdf.loc[pdf["version"].idxmax()]
-        if best_version is None or row["version"] > best_version:
-            best_version, best_label = int(row["version"]), row["label"]
-    if best_version is None:
-        return
-    old_version, old_code = state.get if state.exists else (None, None)
-    if old_version is not None and best_version <= old_version:
-        return
-    new_code = _label_code(best_label)
-    rows = []
-    if old_code is not None:
-        if old_code == new_code:
-            state.update((best_version, new_code))
-            return
-        rows.append((_code_label(old_code), -1))
-    rows.append((_code_label(new_code), 1))
-    state.update((best_version, new_code))
-    yield pd.DataFrame(rows, columns=["label", "delta"])
-
-
-def run_label_counts(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Each batch writes +1/−1 changes of per-label counts; a post counts once, at its latest label."""
-    labeled = stream.select("post_id", "version", label_contains("sentiment").alias("label"))
-    deltas = labeled.groupBy("post_id").applyInPandasWithState(
-        _label_changes, LABEL_DELTA_SCHEMA, LABEL_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+def _write_changes(
+    changes: DataFrame, out_dir: str, checkpoint: str, then: Callable[[DataFrame, int], None] | None = None
+) -> None:
+    """Write, for each batch, the posts whose aggregate changed, and then do what ``then`` says."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("label").agg(F.sum("delta").alias("delta"))
-        write_batch(summed, f"{out_dir}/label_deltas", batch_id)
+        write_batch(batch, f"{out_dir}/changes", batch_id)
+        if then:
+            then(batch, batch_id)
 
     run_available(
         [
-            lambda: deltas.writeStream.outputMode("append")
+            lambda: changes.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
             .foreachBatch(sink)
             .trigger(availableNow=True)
@@ -203,118 +158,85 @@ def run_label_counts(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     )
 
 
+LABEL_SCHEMA = T.StructType(
+    [T.StructField("post_id", T.LongType()), T.StructField("version", T.IntegerType()), T.StructField("label", T.DoubleType())]
+)
+
+
+def run_label_counts(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Keep each post's label at its latest version, so that it counts once."""
+    labeled = stream.select("post_id", "version", label_contains("sentiment").alias("label"))
+    _write_changes(_latest_per_post(labeled, ["label"]), out_dir, checkpoint)
+
+
 def current_label_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    deltas = read_batches(spark, f"{out_dir}/label_deltas", LABEL_DELTA_SCHEMA)
-    counts = deltas.groupBy("label").agg(F.sum("delta").cast("bigint").alias("n_posts"))
-    return counts.where(F.col("n_posts") > 0)
+    changes = read_batches(spark, f"{out_dir}/changes", LABEL_SCHEMA)
+    latest = changes.groupBy("post_id").agg(F.max_by(F.struct("label"), "version").alias("latest"))
+    return latest.groupBy(F.col("latest.label").alias("label")).agg(F.count("*").alias("n_posts"))
 
 
-HOUR_DELTA_SCHEMA = T.StructType(
+ARRIVAL_SCHEMA = T.StructType(
     [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("late", T.BooleanType()),
-        T.StructField("delta", T.LongType()),
-        T.StructField("first_arrival", T.TimestampType()),
+        T.StructField("post_id", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("posted_at", T.TimestampType()),
     ]
 )
-HOUR_STATE_SCHEMA = T.StructType(
-    [T.StructField("first_arrival", T.TimestampType()), T.StructField("posted_at", T.TimestampType())]
-)
 
 
-def _hour(ts: pd.Timestamp) -> pd.Timestamp:
-    return ts.floor("h")
-
-
-def _arrival_changes(key, pdfs, state):
-    """Per post: its earliest arrival decides the hour count and whether it was late."""
-    earliest = None
-    posted = None
-    for pdf in pdfs:
-        if pdf.empty:
-            continue
-        i = pdf["received_at"].idxmin()
-        if earliest is None or pdf.loc[i, "received_at"] < earliest:
-            earliest, posted = pdf.loc[i, "received_at"], pdf.loc[i, "posted_at"]
-    if earliest is None:
-        return
-    rows = []
-    if state.exists:
-        old_arrival, old_posted = state.get
-        old_arrival, old_posted = pd.Timestamp(old_arrival), pd.Timestamp(old_posted)
-        if earliest >= old_arrival:
-            return
-        old_late = (old_arrival - old_posted) > LATE_AFTER
-        new_late = (earliest - posted) > LATE_AFTER
-        if old_late == new_late and _hour(old_posted) == _hour(posted):
-            state.update((earliest.to_pydatetime(), posted.to_pydatetime()))
-            return
-        rows.append((_hour(old_posted), bool(old_late), -1, earliest))
-    rows.append((_hour(posted), bool((earliest - posted) > LATE_AFTER), 1, earliest))
-    state.update((earliest.to_pydatetime(), posted.to_pydatetime()))
-    yield pd.DataFrame(rows, columns=["window_start", "late", "delta", "first_arrival"])
+NEWEST_SCHEMA = T.StructType([T.StructField("newest", T.TimestampType())])
 
 
 def run_hourly_counts(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Count distinct posts per posting hour, on time and late apart.
+    """Keep each post's first arrival, which decides whether it was late.
 
-    An hour is final once the newest arrival seen is more than two hours past the hour's end:
-    no on-time post of that hour can still come. Each batch appends the hours that became final
-    (each hour once, with its on-time count) to ``emitted``; late posts keep adding to
-    ``n_late`` of their hour in the running table instead of being dropped.
+    An hour is final once something arrived over two hours after its end. Each batch writes the
+    hours that became final to ``final_hours``, each hour once; late posts keep adding to the
+    current counts. Of the earlier batches only the posts of those hours are read again.
     """
-    rows = stream.select("post_id", "posted_at", "received_at")
-    deltas = rows.groupBy("post_id").applyInPandasWithState(
-        _arrival_changes, HOUR_DELTA_SCHEMA, HOUR_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
     spark = stream.sparkSession
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("window_start", "late").agg(
-            F.sum("delta").alias("delta"), F.max("first_arrival").alias("first_arrival")
-        )
-        write_batch(summed, f"{out_dir}/hour_deltas", batch_id)
-        everything = read_batches(spark, f"{out_dir}/hour_deltas", HOUR_DELTA_SCHEMA)
-        before = everything.where(F.col("batch_id") < batch_id).agg(F.max("first_arrival")).first()[0]
-        now = everything.agg(F.max("first_arrival")).first()[0]
+    def finish_hours(batch: DataFrame, batch_id: int) -> None:
+        earlier = read_batches(spark, f"{out_dir}/newest", NEWEST_SCHEMA).where(F.col("batch_id") < batch_id)
+        before = earlier.agg(F.max("newest")).first()[0]
+        write_batch(batch.agg(F.max("received_at").alias("newest")), f"{out_dir}/newest", batch_id)
+        now = read_batches(spark, f"{out_dir}/newest", NEWEST_SCHEMA).where(F.col("batch_id") == batch_id).first()["newest"]
         if now is None:
             return
-        horizon = F.expr("INTERVAL 3 HOURS")
-        final_now = F.col("window_start") + horizon <= F.lit(now)
-        final_before = F.lit(before is not None) & (F.col("window_start") + horizon <= F.lit(before))
-        counts = _hour_counts(everything)
-        write_batch(counts.where(final_now & ~final_before), f"{out_dir}/emitted", batch_id)
 
-    run_available(
-        [
-            lambda: deltas.writeStream.outputMode("append")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(sink)
-            .trigger(availableNow=True)
-            .start()
-        ]
-    )
+        def open_from(newest: dt.datetime) -> Column:
+            """The first hour that is not final when ``newest`` has arrived."""
+            return F.timestamp_seconds(F.floor((F.unix_seconds(F.lit(newest)) - LATE_AFTER_SECONDS) / 3600) * 3600)
 
+        changes = read_batches(spark, f"{out_dir}/changes", ARRIVAL_SCHEMA)
+        ended = changes.where((F.col("batch_id") <= batch_id) & (F.col("posted_at") < open_from(now)))
+        if before is not None:
+            ended = ended.where(F.col("posted_at") >= open_from(before))
+        write_batch(_count_hours(ended), f"{out_dir}/final_hours", batch_id)
 
-def _hour_counts(deltas: DataFrame) -> DataFrame:
-    counts = deltas.groupBy("window_start").agg(
-        F.sum(F.when(~F.col("late"), F.col("delta")).otherwise(0)).cast("bigint").alias("n_on_time"),
-        F.sum(F.when(F.col("late"), F.col("delta")).otherwise(0)).cast("bigint").alias("n_late"),
-    )
-    return counts.where((F.col("n_on_time") > 0) | (F.col("n_late") > 0))
+    first = stream.groupBy("post_id").agg(F.min(F.struct("received_at", "posted_at")).alias("first"))
+    _write_changes(first.select("post_id", "first.received_at", "first.posted_at"), out_dir, checkpoint, finish_hours)
 
 
 def current_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _hour_counts(read_batches(spark, f"{out_dir}/hour_deltas", HOUR_DELTA_SCHEMA))
+    """Posts per UTC posting hour, those that first arrived over two hours later apart."""
+    return _count_hours(read_batches(spark, f"{out_dir}/changes", ARRIVAL_SCHEMA))
+
+
+def _count_hours(changes: DataFrame) -> DataFrame:
+    first = changes.groupBy("post_id").agg(F.min(F.struct("received_at", "posted_at")).alias("first")).select("first.*")
+    late = F.unix_micros("received_at") - F.unix_micros("posted_at") > LATE_AFTER_SECONDS * 1_000_000
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("posted_at") / 3600) * 3600)
+    return first.groupBy(hour.alias("window_start")).agg(F.count_if(~late).alias("n_on_time"), F.count_if(late).alias("n_late"))
 
 
-def run_dedup(stream: DataFrame, out_dir: str, checkpoint: str, delay: str = REDELIVERY_DELAY) -> None:
+def run_dedup(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Pass each (post_id, version) on once, appending to a Parquet table.
 
-    Copies are identical in every column, so the arrival time is part of the key and the
-    watermark on it lets Spark drop dedup state once no copy can still arrive.
+    All keys stay in the state, as a post may first arrive at any time; run long streams with the
+    RocksDB state store.
     """
-    unique = stream.withWatermark("received_at", delay).dropDuplicates(["post_id", "version", "received_at"])
+    unique = stream.dropDuplicates(["post_id", "version"])
     run_available(
         [
             lambda: unique.writeStream.outputMode("append")
@@ -331,84 +253,27 @@ def deduplicated_versions(spark: SparkSession, out_dir: str, schema: T.StructTyp
     return spark.read.schema(schema).parquet(f"{out_dir}/versions")
 
 
-TOKEN_DELTA_SCHEMA = T.StructType(
-    [T.StructField("day", T.DateType()), T.StructField("token", T.StringType()), T.StructField("delta", T.LongType())]
-)
-TOKEN_STATE_SCHEMA = T.StructType(
+DAY_TEXT_SCHEMA = T.StructType(
     [
+        T.StructField("post_id", T.LongType()),
         T.StructField("version", T.IntegerType()),
         T.StructField("day", T.DateType()),
-        T.StructField("tokens", T.ArrayType(T.StringType())),
+        T.StructField("text", T.StringType()),
     ]
 )
 
 
-def _token_changes(key, pdfs, state):
-    """Per post: when a higher version arrives, retract the old version's tokens, add the new ones."""
-    best = None
-    for pdf in pdfs:
-        if pdf.empty:
-            continue
-        row = pdf.loc[pdf["version"].idxmax()]
-        if best is None or row["version"] > best["version"]:
-            best = row
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and int(best["version"]) <= old[0]:
-        return
-    new_tokens = [] if best["tokens"] is None else list(best["tokens"])
-    new_day = best["day"]
-    rows = []
-    if old is not None:
-        rows += [(old[1], t, -1) for t in (old[2] or [])]
-    rows += [(new_day, t, 1) for t in new_tokens]
-    state.update((int(best["version"]), new_day, new_tokens))
-    if rows:
-        yield pd.DataFrame(rows, columns=["day", "token", "delta"])
-
-
 def run_daily_tokens(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Per-day document frequency of tokens over current labelled posts.
-
-    Tokens are computed in the JVM (``Tokenizer``) and de-duplicated per post before the state
-    machine sees them; an unusable latest version carries no tokens, so its old ones are retracted.
-    """
-    usable = label_contains("sentiment").isNotNull() & F.col("post_text").isNotNull()
-    prepared = stream.select(
-        "post_id",
-        "version",
-        F.to_date("posted_at").alias("day"),
-        F.when(usable, F.col("post_text")).otherwise(F.lit("")).alias("text"),
-        usable.alias("usable"),
-    )
-    tokenized = Tokenizer(inputCol="text", outputCol="all_tokens").transform(prepared)
-    compact = tokenized.select(
-        "post_id",
-        "version",
-        "day",
-        F.when(F.col("usable"), F.array_distinct("all_tokens")).otherwise(F.array().cast("array<string>")).alias("tokens"),
-    )
-    deltas = compact.groupBy("post_id").applyInPandasWithState(
-        _token_changes, TOKEN_DELTA_SCHEMA, TOKEN_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("day", "token").agg(F.sum("delta").alias("delta"))
-        write_batch(summed, f"{out_dir}/token_deltas", batch_id)
-
-    run_available(
-        [
-            lambda: deltas.writeStream.outputMode("append")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(sink)
-            .trigger(availableNow=True)
-            .start()
-        ]
-    )
+    """Keep each post's latest text and UTC day; a post that cannot be labelled has no text."""
+    usable = label_contains("sentiment").isNotNull()
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("posted_at") / 86_400).cast("int"))
+    rows = stream.select("post_id", "version", day.alias("day"), F.when(usable, F.col("post_text")).alias("text"))
+    _write_changes(_latest_per_post(rows, ["day", "text"]), out_dir, checkpoint)
 
 
 def current_daily_tokens(spark: SparkSession, out_dir: str) -> DataFrame:
-    deltas = read_batches(spark, f"{out_dir}/token_deltas", TOKEN_DELTA_SCHEMA)
-    counts = deltas.groupBy("day", "token").agg(F.sum("delta").cast("bigint").alias("n_docs"))
-    return counts.where(F.col("n_docs") > 0)
+    """Per day, the number of current labelled posts that hold each token."""
+    changes = read_batches(spark, f"{out_dir}/changes", DAY_TEXT_SCHEMA)
+    latest = changes.groupBy("post_id").agg(F.max_by(F.struct("day", "text"), "version").alias("latest")).select("latest.*")
+    tokenized = Tokenizer(inputCol="text", outputCol="tokens").transform(latest.where(F.col("text").isNotNull()))
+    return tokenized.select("day", F.explode(F.array_distinct("tokens")).alias("token")).groupBy("day", "token").agg(F.count("*").alias("n_docs"))

@@ -12,13 +12,14 @@ from mlbatch.plans.fuel import QUARANTINED_FUEL_RECORDS_SQL, TYPED_FUEL_RECORDS_
 from mlbatch.plans.posts import LABELED_POSTS_SQL, POST_TOKENS_SQL, SENTIMENT_LABELS_SQL
 from mlbatch.session import scratch_path
 from mlbatch.sources.schemas import POSTS_SCHEMA
+from mlbatch.sources.tables import table_path
 from mlbatch.streaming import fuel as fuel_streams
 from mlbatch.streaming import posts as post_streams
 from mlbatch.streaming.common import read_parquet_stream
 
 
 def _posts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_parquet_stream(spark, data_dir, POSTS_SCHEMA, file_glob="posts.parquet")
+    return read_parquet_stream(spark, table_path(data_dir, "posts"), POSTS_SCHEMA)
 
 
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -69,7 +70,7 @@ def posts_stream_daily_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuel_stream_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = _folders(spark, "fuel_stream_validation")
-    stream = fuel_streams.fuel_stream(spark, data_dir, file_glob="fuel_records.parquet")
+    stream = fuel_streams.fuel_stream(spark, table_path(data_dir, "fuel_records"))
     fuel_streams.run_validation(stream, out, ck)
     return fuel_streams.validation_report(spark, out)
 

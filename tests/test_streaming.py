@@ -67,6 +67,9 @@ def test_counts_and_dedup_over_batches(spark, tmp_out):
     # post 3 first arrived 30 minutes after posting (version 2), so it is on time; post 5
     # first arrived four and a half hours after posting, so it is late.
     assert hours == {T0: (4, 1)}
+    # The last file arrives five hours after the first posts, which ends their hour.
+    final = spark.read.parquet(f"{tmp_out}/hc/final_hours").collect()
+    assert [(r["window_start"], r["n_on_time"], r["n_late"]) for r in final] == [(T0, 4, 1)]
     post_streams.run_daily_tokens(_stream(spark, src, POSTS_SCHEMA), f"{tmp_out}/dt", f"{tmp_out}/dt_ck")
     tokens = {r["token"]: r["n_docs"] for r in post_streams.current_daily_tokens(spark, f"{tmp_out}/dt").collect()}
     assert tokens["bad"] == 2 and "good" not in tokens and tokens["edited"] == 1
@@ -87,3 +90,28 @@ def test_fuel_validation_counts_each_record_once(spark, tmp_out):
     assert tuple(report) == (4, 3, 1, 2)
     reasons = {r["record_id"]: r["reason"] for r in fuel_streams.quarantine_table(spark, f"{tmp_out}/out").collect()}
     assert reasons == {2: "mpg", 3: "acceleration"}
+
+
+def test_streams_read_folders_old_rows_and_utc(spark, tmp_out):
+    """A table stored as a folder gives all rows, however old a late file is, in any session time zone."""
+    from mlbatch.streaming import queries
+
+    old = _post(9, 1, "1", "much older", -60 * 24 * 30, -60 * 24 * 30 + 1)
+    for i, rows in enumerate([*BATCHES, [old]]):
+        spark.createDataFrame(rows, POSTS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_out}/posts.parquet")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert queries.posts_stream_dedup(spark, tmp_out).count() == 8
+        hours = queries.posts_stream_hourly_counts(spark, tmp_out).selectExpr("unix_seconds(window_start) % 3600 AS rest", "n_on_time + n_late AS n").collect()
+        assert {r["rest"] for r in hours} == {0} and sum(r["n"] for r in hours) == 6
+        days = {str(r["day"]) for r in queries.posts_stream_daily_tokens(spark, tmp_out).collect()}
+        assert days == {"2026-03-01", "2026-01-30"}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_empty_run_leaves_schemas_alone(spark, tmp_out):
+    before = post_streams.LABEL_SCHEMA.simpleString()
+    assert post_streams.current_label_counts(spark, f"{tmp_out}/none").count() == 0
+    assert post_streams.LABEL_SCHEMA.simpleString() == before
