@@ -152,6 +152,15 @@ def ridge_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions(split, scaler, model)
 
 
+def fuel_residuals_by_cylinders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and spread of the test residuals per cylinder count; positive means predicted too low."""
+    cylinders = fuel_records_typed(spark, data_dir).select("record_id", "cylinders")
+    residual = F.col("label") - F.col("prediction")
+    return ridge_predict(spark, data_dir).join(cylinders, "record_id").groupBy("cylinders").agg(
+        F.count("*").alias("n_rows"), F.avg(residual).alias("mean_residual"), F.stddev_samp(residual).alias("std_residual")
+    )
+
+
 def regression_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression_metrics(ridge_predict(spark, data_dir)).select("r2")
 
@@ -422,6 +431,13 @@ SELECT te.record_id, te.mpg AS label, {_PREDICT} AS prediction
 FROM ({_TEST}) te CROSS JOIN ({_RIDGE_ONE}) r
 """
 
+RESIDUALS_BY_CYLINDERS_SQL = f"""
+SELECT t.cylinders, count(*) AS n_rows, avg(p.label - p.prediction) AS mean_residual,
+       stddev_samp(p.label - p.prediction) AS std_residual
+FROM ({RIDGE_TEST_PREDICTIONS_SQL}) p JOIN ({TYPED_FUEL_RECORDS_SQL}) t USING (record_id)
+GROUP BY t.cylinders
+"""
+
 _FIT = f"""
 SELECT count(*) AS n, sum((label - prediction) * (label - prediction)) AS sse, var_pop(label) AS var_y
 FROM ({RIDGE_TEST_PREDICTIONS_SQL}) p

@@ -240,6 +240,22 @@ def accuracy_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     return _accuracy_percent(_accuracy(_stand_in_scored(spark, data_dir)))
 
 
+def author_share_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct posts and share of all rows per author, to size hot authors before grouping."""
+    rows = read_posts(spark, data_dir).select("author", "post_id")
+    authors = rows.groupBy("author").agg(F.count("*").alias("n_rows"), F.count_distinct("post_id").alias("n_posts"))
+    return authors.crossJoin(F.broadcast(rows.agg(F.count("*").alias("_all")))).select(
+        "author", "n_rows", "n_posts", (F.col("n_rows") / F.col("_all")).alias("row_share")
+    )
+
+
+AUTHOR_SHARES_SQL = """
+SELECT author, count(*) AS n_rows, count(DISTINCT post_id) AS n_posts,
+       count(*) / (SELECT count(*) FROM posts)::DOUBLE AS row_share
+FROM posts GROUP BY author
+"""
+
+
 # ---------------------------------------------------------------- fitted models
 
 

@@ -26,6 +26,8 @@ CASES = [
     (fuel.fuel_scaled_holdout, fuel.SCALED_HOLDOUT_SQL),
     (fuel.ridge_fit, fuel.RIDGE_TERMS_SQL),
     (fuel.ridge_predict, fuel.RIDGE_TEST_PREDICTIONS_SQL),
+    (fuel.fuel_residuals_by_cylinders, fuel.RESIDUALS_BY_CYLINDERS_SQL),
+    (posts.author_share_report, posts.AUTHOR_SHARES_SQL),
     (fuel.regression_r2, fuel.TEST_R2_SQL),
     (fuel.regression_rmse, fuel.TEST_RMSE_SQL),
     (fuel.regression_holdout_report, fuel.HOLDOUT_REPORT_SQL),
