@@ -169,17 +169,11 @@ def encode_doors_body(raw: DataFrame) -> DataFrame:
 
 
 def label_posts(latest: DataFrame) -> DataFrame:
-    """Training labels for posts' latest versions; adds ``reason`` for unusable posts.
+    """Training labels for posts' latest versions: adds ``label``, and ``reason`` for unusable posts.
 
     reason is ``no_text`` for null text, else ``no_label`` when the marker is null or blank.
     """
     reason = F.when(F.col("post_text").isNull(), F.lit("no_text")).when(
         ~usable_marker("sentiment"), F.lit("no_label")
     )
-    return latest.select(
-        "post_id",
-        "sentiment",
-        label_contains("sentiment").alias("label"),
-        "post_text",
-        reason.alias("reason"),
-    )
+    return latest.withColumns({"label": label_contains("sentiment"), "reason": reason})

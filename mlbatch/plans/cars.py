@@ -29,6 +29,7 @@ from mlbatch.operators.clustering import (
 from mlbatch.operators.ordering import with_row_number
 from mlbatch.operators.stats import fit_scaler
 from mlbatch.plans.sql_cells import sql_parses, sql_value
+from mlbatch.sources.keyed_table import store_result
 from mlbatch.sources.tables import read_car_specs
 
 FEATURES = CAR_ENCODED_COLUMNS
@@ -42,14 +43,21 @@ def encoded_or_failed(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_car_specs(read_car_specs(spark, data_dir))
 
 
-def car_specs_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
+def encoded_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per spec_id that encodes: the five clustering inputs as doubles."""
     return typed_rows(encoded_or_failed(spark, data_dir), ("spec_id", *FEATURES))
 
 
+def car_specs_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of encoded specifications; rejected ones are stored in the quarantine table."""
+    car_specs_quarantine(spark, data_dir)
+    return store_result(encoded_specs(spark, data_dir), data_dir, "car_specs", "car_encoded", ["spec_id"])
+
+
 def car_specs_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per spec_id that does not encode: first failing column and its raw cell."""
-    return quarantined_rows(encoded_or_failed(spark, data_dir), "spec_id")
+    """The stored table of specifications that do not encode: first failing column and its raw cell."""
+    rejected = quarantined_rows(encoded_or_failed(spark, data_dir), "spec_id")
+    return store_result(rejected, data_dir, "car_specs", "car_quarantine", ["spec_id"])
 
 
 def car_specs_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,23 +71,23 @@ def encode_doors_body(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def car_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return car_specs_encoded(spark, data_dir).agg(F.count(F.lit(1)).alias("n_rows"))
+    return encoded_specs(spark, data_dir).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def car_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """row_id 1..n in ascending spec_id order over the encoded rows."""
-    return with_row_number(car_specs_encoded(spark, data_dir).select("spec_id"), "spec_id")
+    return with_row_number(encoded_specs(spark, data_dir).select("spec_id"), "spec_id")
 
 
 def car_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """spec_id, row_id and [doors, body, horsepower, peak_rpm, city_mpg] unscaled."""
-    encoded = car_specs_encoded(spark, data_dir)
+    encoded = encoded_specs(spark, data_dir)
     vectors = encoded.select("spec_id", F.array(*[F.col(f) for f in FEATURES]).alias("features"))
     return with_row_number(vectors, "spec_id").select("spec_id", "row_id", "features")
 
 
 def _scaled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, object]:
-    encoded = car_specs_encoded(spark, data_dir)
+    encoded = encoded_specs(spark, data_dir)
     scaler = fit_scaler(encoded, FEATURES)
     return scaler.transform(encoded, keep=["spec_id"]), scaler
 
@@ -116,20 +124,22 @@ def _fitted(spark: SparkSession, data_dir: str):
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four fitted centres in ascending coordinate order, with their row counts."""
+    """The four fitted centres in ascending coordinate order, with their row counts, as stored."""
     scaled, _, centres = _fitted(spark, data_dir)
     counts = _cluster_sizes(assign_clusters(scaled, FEATURES, centres)).select("cluster", "n_rows")
-    return (
+    fitted = (
         centres_frame(spark, FEATURES, centres)
         .join(F.broadcast(counts), "cluster", "left")
         .select("cluster", *FEATURES, F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"))
     )
+    return store_result(fitted, data_dir, "car_specs", "car_centres", ["cluster"]).orderBy("cluster")
 
 
 def car_cluster_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each spec_id's fitted cluster and squared distance."""
+    """The stored table of each spec_id's fitted cluster and squared distance."""
     scaled, _, centres = _fitted(spark, data_dir)
-    return assign_clusters(scaled, FEATURES, centres, keep=["spec_id"]).select("spec_id", "cluster", "sq_distance")
+    assigned = assign_clusters(scaled, FEATURES, centres, keep=["spec_id"]).select("spec_id", "cluster", "sq_distance")
+    return store_result(assigned, data_dir, "car_specs", "car_assignments", ["spec_id"])
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +147,7 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows are assigned on their standardised values computed inline, so no join back is needed.
     """
-    encoded = car_specs_encoded(spark, data_dir)
+    encoded = encoded_specs(spark, data_dir)
     scaler = fit_scaler(encoded, FEATURES)
     scaled = scaler.transform(encoded, keep=["spec_id"])
     centres = fit_kmeans(scaled, FEATURES, k=K, seed=SEED, max_iter=MAX_ITER, key="spec_id")

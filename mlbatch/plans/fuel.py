@@ -27,6 +27,7 @@ from mlbatch.operators.ridge import fit_scaled_ridge
 from mlbatch.operators.sampling import split_by_key
 from mlbatch.operators.stats import scaler_stats_frame, target_correlation
 from mlbatch.plans.sql_cells import sql_parses, sql_sentinel, sql_trim, sql_unit, sql_value
+from mlbatch.sources.keyed_table import store_result
 from mlbatch.sources.schemas import FUEL_NUMERIC_COLUMNS
 from mlbatch.sources.tables import read_fuel_records
 
@@ -45,14 +46,21 @@ def typed_or_failed(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_fuel_records(read_fuel_records(spark, data_dir))
 
 
-def fuel_records_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record_id whose seven numeric cells parse (horsepower ``?`` as 80.0)."""
     return typed_rows(typed_or_failed(spark, data_dir), FUEL_TYPED_COLUMNS)
 
 
+def fuel_records_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of typed records; rejected ones are stored in the quarantine table."""
+    fuel_records_quarantine(spark, data_dir)
+    return store_result(typed_records(spark, data_dir), data_dir, "fuel_records", "fuel_typed", ["record_id"])
+
+
 def fuel_records_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per record_id that does not type: first failing column and its raw cell."""
-    return quarantined_rows(typed_or_failed(spark, data_dir), "record_id")
+    """The stored table of records that do not type: first failing column and its raw cell."""
+    rejected = quarantined_rows(typed_or_failed(spark, data_dir), "record_id")
+    return store_result(rejected, data_dir, "fuel_records", "fuel_quarantine", ["record_id"])
 
 
 def fuel_cell_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +96,7 @@ def impute_horsepower(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuel_labeled_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """record_id, mpg as label and [displacement, weight, acceleration] unscaled."""
-    typed = fuel_records_typed(spark, data_dir)
+    typed = typed_records(spark, data_dir)
     return typed.select(
         "record_id", F.col(LABEL).alias("label"), F.array(*[F.col(f) for f in FEATURES]).alias("features")
     )
@@ -100,22 +108,22 @@ def split_rows(typed: DataFrame) -> DataFrame:
 
 def fuel_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """record_id and is_train: u(42, record_id) < 0.8."""
-    return split_rows(fuel_records_typed(spark, data_dir)).select("record_id", "is_train")
+    return split_rows(typed_records(spark, data_dir)).select("record_id", "is_train")
 
 
 def fuel_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample Pearson correlation of mpg with each numeric column over all typed rows."""
-    return target_correlation(fuel_records_typed(spark, data_dir), LABEL, FUEL_NUMERIC_COLUMNS)
+    return target_correlation(typed_records(spark, data_dir), LABEL, FUEL_NUMERIC_COLUMNS)
 
 
 def fuel_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The typed rows with the lowest record_ids (a top-k, not a full sort)."""
-    return preview(fuel_records_typed(spark, data_dir), n, order_by="record_id")
+    return preview(typed_records(spark, data_dir), n, order_by="record_id")
 
 
 def fuel_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and sample deviation of each feature over the train rows."""
-    train = split_rows(fuel_records_typed(spark, data_dir)).where("is_train")
+    train = split_rows(typed_records(spark, data_dir)).where("is_train")
     return scaler_stats_frame(train, FEATURES)
 
 
@@ -128,16 +136,20 @@ def _fit(split: DataFrame, reg_params=(REG_PARAM,)):
 
 def fuel_scaled_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sides standardised with the train statistics."""
-    split = split_rows(fuel_records_typed(spark, data_dir))
+    split = split_rows(typed_records(spark, data_dir))
     scaler, _ = _fit(split)
     return scaler.transform(split, keep=["record_id", "is_train"])
 
 
 def ridge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coefficients (standardised units) and intercept of the ridge fit on the train rows."""
-    split = split_rows(fuel_records_typed(spark, data_dir))
-    _, (model,) = _fit(split)
-    return model.terms_frame(spark)
+    """Coefficients (standardised units) and intercept of the ridge fit on the train rows.
+
+    They are stored together with the scaler that the model's inputs need.
+    """
+    split = split_rows(typed_records(spark, data_dir))
+    scaler, (model,) = _fit(split)
+    store_result(scaler.to_frame(spark), data_dir, "fuel_records", "ridge_scaler", ["feature"])
+    return store_result(model.terms_frame(spark), data_dir, "fuel_records", "ridge_terms", ["term"])
 
 
 def predictions(split: DataFrame, scaler, model) -> DataFrame:
@@ -147,14 +159,14 @@ def predictions(split: DataFrame, scaler, model) -> DataFrame:
 
 def ridge_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted mpg for each test record_id."""
-    split = split_rows(fuel_records_typed(spark, data_dir))
+    split = split_rows(typed_records(spark, data_dir))
     scaler, (model,) = _fit(split)
     return predictions(split, scaler, model)
 
 
 def fuel_residuals_by_cylinders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and spread of the test residuals per cylinder count; positive means predicted too low."""
-    cylinders = fuel_records_typed(spark, data_dir).select("record_id", "cylinders")
+    cylinders = typed_records(spark, data_dir).select("record_id", "cylinders")
     residual = F.col("label") - F.col("prediction")
     return ridge_predict(spark, data_dir).join(cylinders, "record_id").groupBy("cylinders").agg(
         F.count("*").alias("n_rows"), F.avg(residual).alias("mean_residual"), F.stddev_samp(residual).alias("std_residual")
@@ -191,14 +203,14 @@ def holdout_report(split: DataFrame, scaler, model) -> DataFrame:
 
 def regression_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test counts with the test R² and RMSE."""
-    split = split_rows(fuel_records_typed(spark, data_dir))
+    split = split_rows(typed_records(spark, data_dir))
     scaler, (model,) = _fit(split)
     return holdout_report(split, scaler, model)
 
 
 def ridge_regparam_sweep(spark: SparkSession, data_dir: str, reg_params=SWEEP_REG_PARAMS) -> DataFrame:
     """Coefficients and test fit for several penalties, all solved from one scan of train rows."""
-    split = split_rows(fuel_records_typed(spark, data_dir))
+    split = split_rows(typed_records(spark, data_dir))
     scaler, models = _fit(split, reg_params)
     test = scaler.transform(split.where(~F.col("is_train")), keep=[LABEL])
     per_model = test.select(

@@ -48,6 +48,7 @@ from mlbatch.operators.tuning import best_params, cross_validate, grid_scores
 from mlbatch.plans.sql_cells import SQL_ASCII_WHITESPACE, sql_trim, sql_unit
 from mlbatch.plans.sql_hashing import bucket_cte
 from mlbatch.session import input_fingerprint, path_exists, scratch_path, work_path
+from mlbatch.sources.keyed_table import store_result
 from mlbatch.sources.tables import read_posts, table_path
 
 TRAIN_FRACTION = 0.7
@@ -69,8 +70,8 @@ RESULTS_VERSION = 1
 
 
 def posts_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per post_id: all columns of its highest version."""
-    return latest_version(read_posts(spark, data_dir), "post_id", "version")
+    """The stored table of posts: all columns of each post_id's highest version."""
+    return store_result(read_posts(spark, data_dir), data_dir, "posts", "latest", ["post_id"], "version")
 
 
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,14 +80,21 @@ def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_posts(latest_version(needed, "post_id", "version"))
 
 
-def posts_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
+def labeled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """post_id, label and the exact text, for latest versions with a usable marker and text."""
     return _checked(spark, data_dir).where(F.col("reason").isNull()).select("post_id", "label", "post_text")
 
 
+def posts_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of labelled posts; unusable ones are stored in the quarantine table."""
+    posts_quarantine(spark, data_dir)
+    return store_result(labeled_posts(spark, data_dir), data_dir, "posts", "labeled", ["post_id"])
+
+
 def posts_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest versions that cannot train: ``no_text`` or ``no_label``, with the raw marker."""
-    return _checked(spark, data_dir).where(F.col("reason").isNotNull()).select("post_id", "reason", "sentiment")
+    """The stored table of latest versions that cannot train: ``no_text`` or ``no_label``, with the marker."""
+    unusable = _checked(spark, data_dir).where(F.col("reason").isNotNull()).select("post_id", "reason", "sentiment")
+    return store_result(unusable, data_dir, "posts", "quarantine", ["post_id"])
 
 
 def sentiment_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +107,7 @@ def sentiment_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_by_key(posts_labeled(spark, data_dir), "post_id", TRAIN_FRACTION, SPLIT_SEED)
+    return split_by_key(labeled_posts(spark, data_dir), "post_id", TRAIN_FRACTION, SPLIT_SEED)
 
 
 def posts_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +124,7 @@ def posts_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posts_split_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split by the exact text, so identical texts never fall on both sides."""
-    return split_by_text(posts_labeled(spark, data_dir), "post_text", TRAIN_FRACTION, SPLIT_SEED).select(
+    return split_by_text(labeled_posts(spark, data_dir), "post_text", TRAIN_FRACTION, SPLIT_SEED).select(
         "post_id", "is_train"
     )
 
@@ -145,7 +153,7 @@ def text_copy_leak(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tokenize(posts_labeled(spark, data_dir)).select("post_id", "tokens")
+    return tokenize(labeled_posts(spark, data_dir)).select("post_id", "tokens")
 
 
 def post_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,23 +335,27 @@ def sentiment_grid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_best_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combination with the best mean AUC; its refit on all train rows is saved for later use."""
+    _best(spark, data_dir)
     return best_params(grid_scores(_fold_scores(spark, data_dir)))
 
 
-def _best(spark: SparkSession, data_dir: str) -> tuple[ForestParams, float | None, PipelineModel]:
-    row = sentiment_best_params(spark, data_dir).first()
+def _best(spark: SparkSession, data_dir: str) -> tuple[ForestParams, PipelineModel]:
+    row = best_params(grid_scores(_fold_scores(spark, data_dir))).first()
     params = ForestParams(row["num_features"], row["num_trees"], row["max_depth"])
-    return params, row["mean_auc"], _fit_or_load(spark, data_dir, params)
+    return params, _fit_or_load(spark, data_dir, params)
 
 
 def best_model_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    params, _, model = _best(spark, data_dir)
+    """The stored table of the selected model's predictions for the test posts."""
+    params, model = _best(spark, data_dir)
     test = _split(spark, data_dir).where(~F.col("is_train"))
     scored = model.transform(test)
     cols = score_columns(params.num_trees)
-    return scored.select("post_id", "label", *cols).select(
+    predicted = scored.select("post_id", "label", *cols).select(
         "post_id", "label", "raw_1", "prob_1", F.when(F.col("prob_1") > 0.5, 1.0).otherwise(0.0).alias("prediction")
     )
+    return store_result(predicted, data_dir, "posts", "test_predictions", ["post_id"])
 
 
 def sentiment_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,14 +375,15 @@ def sentiment_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posts_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every current post with text, labelled or not, with the selected model."""
-    params, _, model = _best(spark, data_dir)
+    """The stored table of scores of every current post with text, labelled or not."""
+    params, model = _best(spark, data_dir)
     needed = read_posts(spark, data_dir).select("post_id", "version", "post_text")
     current = latest_version(needed, "post_id", "version").where(F.col("post_text").isNotNull())
     scored = model.transform(current)
-    return scored.select("post_id", *score_columns(params.num_trees)).select(
+    scores = scored.select("post_id", *score_columns(params.num_trees)).select(
         "post_id", "prob_1", F.when(F.col("prob_1") > 0.5, 1.0).otherwise(0.0).alias("prediction")
     )
+    return store_result(scores, data_dir, "posts", "scores", ["post_id"])
 
 
 def run_sentiment_job(
@@ -382,7 +395,7 @@ def run_sentiment_job(
     ``fold_scores_dir`` may name an earlier run's fold scores; finished combinations are kept.
     """
     out = out_dir.rstrip("/")
-    posts_latest_version(spark, data_dir).write.mode("overwrite").parquet(f"{out}/latest")
+    latest_version(read_posts(spark, data_dir), "post_id", "version").write.mode("overwrite").parquet(f"{out}/latest")
     checked = label_posts(spark.read.parquet(f"{out}/latest").select("post_id", "version", "sentiment", "post_text"))
     checked.where(F.col("reason").isNull()).select("post_id", "label", "post_text").write.mode("overwrite").parquet(f"{out}/labeled")
     checked.where(F.col("reason").isNotNull()).select("post_id", "reason", "sentiment").write.mode("overwrite").parquet(f"{out}/quarantine")

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from mlbatch.functions.encode import label_contains
 from mlbatch.operators.cleaning import label_posts
 from mlbatch.operators.forest import score_columns
+from mlbatch.sources.keyed_table import read_keyed, upsert
 from mlbatch.streaming.common import read_batches, run_available, write_batch
 
 LATE_AFTER_SECONDS = 2 * 3600
@@ -38,22 +39,24 @@ def _latest_per_post(stream: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-LATEST_SCHEMA = T.StructType(
+LABELED_SCHEMA = T.StructType(
     [
         T.StructField("post_id", T.LongType()),
         T.StructField("version", T.IntegerType()),
         T.StructField("sentiment", T.StringType()),
         T.StructField("post_text", T.StringType()),
+        T.StructField("label", T.DoubleType()),
+        T.StructField("reason", T.StringType()),
     ]
 )
 
 
 def run_labeling(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Keep the latest version per post; each batch writes the posts whose latest row changed."""
+    """Keep the latest version per post with its label, or the reason why it has none, in one table."""
     latest = _latest_per_post(stream, ["sentiment", "post_text"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/changes", batch_id)
+        upsert(_with_label(batch), f"{out_dir}/posts", ["post_id"], "version")
 
     run_available(
         [
@@ -66,23 +69,18 @@ def run_labeling(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     )
 
 
-def current_posts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest row per post over all written batches (highest version wins)."""
-    changes = read_batches(spark, f"{out_dir}/changes", LATEST_SCHEMA)
-    payload = F.struct("version", "sentiment", "post_text")
-    return changes.groupBy("post_id").agg(F.max_by(payload, F.col("version")).alias("l")).select(
-        "post_id", "l.version", "l.sentiment", "l.post_text"
-    )
+def _with_label(posts: DataFrame) -> DataFrame:
+    return label_posts(posts).select(*LABELED_SCHEMA.names)
 
 
 def labeled_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    checked = label_posts(current_posts(spark, out_dir))
-    return checked.where(F.col("reason").isNull()).select("post_id", "label", "post_text")
+    posts = read_keyed(spark, f"{out_dir}/posts", LABELED_SCHEMA)
+    return posts.where(F.col("reason").isNull()).select("post_id", "label", "post_text")
 
 
 def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    checked = label_posts(current_posts(spark, out_dir))
-    return checked.where(F.col("reason").isNotNull()).select("post_id", "reason", "sentiment")
+    posts = read_keyed(spark, f"{out_dir}/posts", LABELED_SCHEMA)
+    return posts.where(F.col("reason").isNotNull()).select("post_id", "reason", "sentiment")
 
 
 SCORE_SCHEMA = T.StructType(
@@ -113,7 +111,7 @@ def run_scoring(stream: DataFrame, model_path: str, out_dir: str, checkpoint: st
         gone = batch.where(F.col("post_text").isNull()).select(
             "post_id", "version", F.lit(None).cast("double").alias("prob_1"), F.lit(None).cast("double").alias("prediction")
         )
-        write_batch(scored.unionByName(gone), f"{out_dir}/scores", batch_id)
+        upsert(scored.unionByName(gone), f"{out_dir}/scores", ["post_id"], "version")
 
     run_available(
         [
@@ -127,11 +125,8 @@ def run_scoring(stream: DataFrame, model_path: str, out_dir: str, checkpoint: st
 
 
 def current_scores(spark: SparkSession, out_dir: str) -> DataFrame:
-    scores = read_batches(spark, f"{out_dir}/scores", SCORE_SCHEMA)
-    latest = scores.groupBy("post_id").agg(
-        F.max_by(F.struct("prob_1", "prediction"), F.struct("version", "batch_id")).alias("s")
-    )
-    return latest.where(F.col("s.prob_1").isNotNull()).select("post_id", "s.prob_1", "s.prediction")
+    scores = read_keyed(spark, f"{out_dir}/scores", SCORE_SCHEMA)
+    return scores.where(F.col("prob_1").isNotNull()).select("post_id", "prob_1", "prediction")
 
 
 # ---------------------------------------------------------------- counts of current posts
