@@ -1,7 +1,7 @@
 """Evaluation metrics as aggregates over scored rows.
 
 Every metric is one aggregate; exact ROC AUC additionally ranks distinct scores, which is done by
-quantile ranges (``mlbatch.operators.ordering``) rather than in one task.
+key ranges (``mlbatch.operators.ordering``) rather than in one task.
 """
 
 from __future__ import annotations
@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mlbatch.operators.ordering import range_offsets, with_range_index
-from mlbatch.session import checkpoint_root
+from mlbatch.operators.ordering import in_key_ranges, range_offsets
 
 
 def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -67,32 +66,31 @@ def roc_auc(df: DataFrame, score: str = "score", label: str = "label") -> DataFr
     """Exact area under the ROC curve: the rank-sum statistic with average ranks for ties.
 
     Rows are first reduced to one row per distinct score with its positive and negative counts
-    (a partial aggregate). AUC = Σ_s pos(s)·(neg(< s) + neg(s)/2) / (P·N); the running count of
-    negatives below each score comes from quantile ranges of the distinct scores plus the totals of
-    all earlier ranges. One row; null when either class is missing.
+    (a partial aggregate). One row; null when either class is missing.
     """
-    per_score = (
+    return auc_of_counts(
         df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
-        .groupBy(F.col(score).cast("double").alias("_s"))
-        .agg(
-            F.count_if(F.col(label) == 1.0).alias("_pos"),
-            F.count_if(F.col(label) != 1.0).alias("_neg"),
-        )
+        .groupBy(F.col(score).cast("double").alias("score"))
+        .agg(F.count_if(F.col(label) == 1.0).alias("pos"), F.count_if(F.col(label) != 1.0).alias("neg"))
     )
-    checkpoint_root(df.sparkSession)
-    per_score = per_score.checkpoint()
-    ranged, n_ranges = with_range_index(per_score, "_s")
-    w = Window.partitionBy("_range").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    below = ranged.withColumn("_neg_before", F.coalesce(F.sum("_neg").over(w), F.lit(0)))
-    if n_ranges > 1:
-        offsets = range_offsets(ranged, weight="_neg")
-        below = below.join(F.broadcast(offsets), "_range").withColumn(
-            "_neg_before", F.col("_neg_before") + F.col("_offset")
+
+
+def auc_of_counts(per_score: DataFrame) -> DataFrame:
+    """Exact ROC AUC from rows of distinct ``score`` with the counts ``pos`` and ``neg``.
+
+    AUC = Σ_s pos(s)·(neg(< s) + neg(s)/2) / (P·N); the negatives below each score are a running sum
+    within its key range plus the totals of all earlier ranges.
+    """
+    ranged = in_key_ranges(per_score, "score")
+    w = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.col("_offset") + F.coalesce(F.sum("neg").over(w), F.lit(0))
+    totals = (
+        ranged.join(F.broadcast(range_offsets(ranged, weight="neg")), "_range")
+        .select("pos", "neg", below.alias("below"))
+        .agg(
+            F.sum(F.col("pos").cast("double") * (F.col("below") + F.col("neg") * 0.5)).alias("u"),
+            F.sum("pos").alias("p"), F.sum("neg").alias("q"),
         )
-    totals = below.agg(
-        F.sum(F.col("_pos").cast("double") * (F.col("_neg_before") + F.col("_neg") * 0.5)).alias("u"),
-        F.sum("_pos").alias("p"),
-        F.sum("_neg").alias("q"),
     )
     return totals.select(
         F.when((F.col("p") > 0) & (F.col("q") > 0), F.col("u") / F.col("p") / F.col("q")).alias("auc")

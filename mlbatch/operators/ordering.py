@@ -1,81 +1,59 @@
 """Order-dependent numbering without moving all rows into one task.
 
-A global ``row_number()`` over an unpartitioned window runs in a single task. Instead, the key
-range is cut at approximate quantiles into ranges of bounded size, each range is numbered by a
-window partitioned by range, and each range's offset is the count of all earlier ranges. Only the
-range counts (one number per range) reach the Spark driver.
+A global ``row_number()`` over an unpartitioned window runs in a single task. Here, rows are
+range-partitioned by key and sorted within each partition. A row's number is its place in its
+partition plus the size of all earlier partitions, so only one number per partition reaches the
+Spark driver, and small and large tables take the same path.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Rows per numbered range; bounds the work of any one window task.
-ROWS_PER_RANGE = 2_000_000
 
+from mlbatch.session import checkpoint_root
 
-def _range_bounds(df: DataFrame, key: str, n_rows: int, rows_per_range: int) -> list[float]:
-    n_ranges = max(1, math.ceil(n_rows / rows_per_range))
-    if n_ranges == 1:
-        return []
-    probs = [i / n_ranges for i in range(1, n_ranges)]
-    cuts = df.select(F.col(key).cast("double").alias("_k")).approxQuantile("_k", probs, 0.25 / n_ranges)
-    return sorted(set(cuts))
+# monotonically_increasing_id() keeps the row's place in its partition in its lower bits.
+_PLACE_BITS = 33
 
 
-def with_range_index(df: DataFrame, key: str, rows_per_range: int = ROWS_PER_RANGE) -> tuple[DataFrame, int]:
-    """Adds ``_range``, the index of the key's quantile range; also returns the range count.
+def in_key_ranges(df: DataFrame, key: str) -> DataFrame:
+    """Adds ``_range``, the index of the key's range, and ``_place``, the row's place in it from 0.
 
-    Ranges follow key order: every key of range i is below every key of range i + 1. The binary
-    search runs in the JVM (``Bucketizer``).
+    Every key of range i is below every key of range i + 1. The rows are checkpointed, because their
+    places hold only as long as the ranges do.
     """
-    n_rows = df.count()
-    bounds = _range_bounds(df, key, n_rows, rows_per_range)
-    if not bounds:
-        return df.withColumn("_range", F.lit(0)), 1
-    splits = [float("-inf"), *bounds, float("inf")]
-    keyed = df.withColumn("_k", F.col(key).cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol="_k", outputCol="_rb").transform(keyed)
-    return bucketed.withColumn("_range", F.col("_rb").cast("int")).drop("_k", "_rb"), len(splits) - 1
+    checkpoint_root(df.sparkSession)
+    placed = (
+        df.repartitionByRange(key).sortWithinPartitions(key)
+        .withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    )
+    return placed.withColumns(
+        {"_range": F.shiftright("_id", _PLACE_BITS), "_place": F.col("_id").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))}
+    ).drop("_id")
 
 
 def range_offsets(ranged: DataFrame, weight: str | None = None) -> DataFrame:
     """Per range, the total ``weight`` (row count by default) of all earlier ranges.
 
-    The table has one row per range, so its size is bounded by the range count.
+    The table has one row per range, so its size is bounded by the number of shuffle partitions.
     """
-    spark = ranged.sparkSession
     measure = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    totals = sorted(ranged.groupBy("_range").agg(measure.alias("n")).collect(), key=lambda r: r["_range"])
-    rows = []
-    running = 0
-    for row in totals:
+    rows, running = [], 0
+    for row in sorted(ranged.groupBy("_range").agg(measure.alias("n")).collect(), key=lambda r: r["_range"]):
         rows.append((row["_range"], running))
         running += row["n"] or 0
-    schema = T.StructType(
-        [T.StructField("_range", T.IntegerType(), False), T.StructField("_offset", T.LongType(), False)]
-    )
-    return spark.createDataFrame(rows, schema)
+    return ranged.sparkSession.createDataFrame(rows, "_range bigint, _offset bigint")
 
 
-def with_row_number(df: DataFrame, key: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def with_row_number(df: DataFrame, key: str) -> DataFrame:
     """Adds ``row_id``: 1..n in ascending ``key`` order, with no gaps or repeats.
 
     The key must be unique. The result depends only on the rows, never on partitioning.
     """
-    ranged, n_ranges = with_range_index(df, key, rows_per_range)
-    w = Window.partitionBy("_range").orderBy(key)
-    numbered = ranged.withColumn("_pos", F.row_number().over(w))
-    if n_ranges == 1:
-        return numbered.withColumn("row_id", F.col("_pos").cast("bigint")).drop("_range", "_pos")
-    offsets = range_offsets(ranged)
+    ranged = in_key_ranges(df, key)
     return (
-        numbered.join(F.broadcast(offsets), "_range")
-        .withColumn("row_id", (F.col("_offset") + F.col("_pos")).cast("bigint"))
-        .drop("_range", "_pos", "_offset")
+        ranged.join(F.broadcast(range_offsets(ranged)), "_range")
+        .withColumn("row_id", F.col("_offset") + F.col("_place") + 1)
+        .drop("_range", "_place", "_offset")
     )

@@ -176,20 +176,20 @@ def run_clustering_job(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     """Encode, scale, fit and report; write encoded/, quarantine/, assignments/, centres/, report/."""
     out = out_dir.rstrip("/")
     checked = encoded_or_failed(spark, data_dir)
-    checked.write.mode("overwrite").parquet(f"{out}/checked")
+    checked.write.parquet(f"{out}/checked")
     checked = spark.read.parquet(f"{out}/checked")
-    typed_rows(checked, ("spec_id", *FEATURES)).write.mode("overwrite").parquet(f"{out}/encoded")
-    quarantined_rows(checked, "spec_id").write.mode("overwrite").parquet(f"{out}/quarantine")
+    typed_rows(checked, ("spec_id", *FEATURES)).write.parquet(f"{out}/encoded")
+    quarantined_rows(checked, "spec_id").write.parquet(f"{out}/quarantine")
     encoded = spark.read.parquet(f"{out}/encoded")
     scaler = fit_scaler(encoded, FEATURES)
     scaled = scaler.transform(encoded, keep=["spec_id"])
     centres = fit_kmeans(scaled, FEATURES, k=K, seed=SEED, max_iter=MAX_ITER, key="spec_id")
-    centres_frame(spark, FEATURES, centres).write.mode("overwrite").parquet(f"{out}/centres")
+    centres_frame(spark, FEATURES, centres).write.parquet(f"{out}/centres")
     assign_clusters(scaled, FEATURES, centres, keep=["spec_id"]).select(
         "spec_id", "cluster", "sq_distance"
-    ).write.mode("overwrite").parquet(f"{out}/assignments")
+    ).write.parquet(f"{out}/assignments")
     assigned = spark.read.parquet(f"{out}/assignments")
-    _cluster_sizes(assigned).write.mode("overwrite").parquet(f"{out}/report")
+    _cluster_sizes(assigned).write.parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report").select("cluster", "n_rows", "cost")
 
 

@@ -250,7 +250,7 @@ def ridge_regparam_sweep(spark: SparkSession, data_dir: str, reg_params=SWEEP_RE
 
 
 def run_regression_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Type, validate, correlate, split, scale, fit and evaluate; write every table to ``out_dir``.
+    """Type, validate, correlate, split, scale, fit and evaluate; write every table to the new folder ``out_dir``.
 
     Writes checked/ (every record with its failure, if any), typed/, quarantine/, correlation/,
     scaler/, coefficients/, predictions/ and report/.
@@ -259,19 +259,19 @@ def run_regression_job(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     """
     out = out_dir.rstrip("/")
     checked = typed_or_failed(spark, data_dir)
-    checked.write.mode("overwrite").parquet(f"{out}/checked")
+    checked.write.parquet(f"{out}/checked")
     checked = spark.read.parquet(f"{out}/checked")
     typed = typed_rows(checked, FUEL_TYPED_COLUMNS)
-    typed.write.mode("overwrite").parquet(f"{out}/typed")
-    quarantined_rows(checked, "record_id").write.mode("overwrite").parquet(f"{out}/quarantine")
+    typed.write.parquet(f"{out}/typed")
+    quarantined_rows(checked, "record_id").write.parquet(f"{out}/quarantine")
     typed = spark.read.parquet(f"{out}/typed")
 
-    target_correlation(typed, LABEL, FUEL_NUMERIC_COLUMNS).write.mode("overwrite").parquet(f"{out}/correlation")
+    target_correlation(typed, LABEL, FUEL_NUMERIC_COLUMNS).write.parquet(f"{out}/correlation")
     split = split_rows(typed)
     scaler, (model,) = _fit(split)
-    scaler.to_frame(spark).write.mode("overwrite").parquet(f"{out}/scaler")
-    model.terms_frame(spark).write.mode("overwrite").parquet(f"{out}/coefficients")
-    predictions(split, scaler, model).write.mode("overwrite").parquet(f"{out}/predictions")
+    scaler.to_frame(spark).write.parquet(f"{out}/scaler")
+    model.terms_frame(spark).write.parquet(f"{out}/coefficients")
+    predictions(split, scaler, model).write.parquet(f"{out}/predictions")
     report = holdout_report(split, scaler, model).select(
         "n_train",
         "n_test",
@@ -280,7 +280,7 @@ def run_regression_job(spark: SparkSession, data_dir: str, out_dir: str) -> Data
         *[F.lit(c).cast("double").alias(f"coef_{f}") for f, c in zip(FEATURES, model.coefficients)],
         F.lit(model.intercept).cast("double").alias("intercept"),
     )
-    report.write.mode("overwrite").parquet(f"{out}/report")
+    report.write.parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")
 
 

@@ -8,6 +8,7 @@ A post's current row is its highest version. Its label is 1.0 when the raw marke
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +48,7 @@ from mlbatch.operators.text import (
 from mlbatch.operators.tuning import best_params, cross_validate, grid_scores
 from mlbatch.plans.sql_cells import SQL_ASCII_WHITESPACE, sql_trim, sql_unit
 from mlbatch.plans.sql_hashing import bucket_cte
-from mlbatch.session import input_fingerprint, path_exists, scratch_path, work_path
+from mlbatch.session import input_fingerprint, list_dir, path_exists, scratch_path, work_path
 from mlbatch.sources.keyed_table import store_result
 from mlbatch.sources.tables import read_posts, table_path
 
@@ -63,7 +64,7 @@ FOREST = ForestParams(num_features=1000, num_trees=50, max_depth=10)
 STAND_IN_MIN_CHARS = 60
 CV_PARALLELISM = 6
 # Part of the key of saved models and search results; raise it when fitting changes.
-RESULTS_VERSION = 1
+RESULTS_VERSION = 2
 
 
 # ---------------------------------------------------------------- versions and labels
@@ -273,24 +274,32 @@ def _model_key(spark: SparkSession, data_dir: str, *parts) -> str:
     return work_path(spark, "posts", tag)
 
 
+def _saved_model(spark: SparkSession, root: str) -> str | None:
+    """The folder of a wholly saved model under ``root``.
+
+    Spark writes a model's metadata before its stages, so only a marker of our own says it is whole.
+    """
+    for name in list_dir(spark, f"{root}/complete"):
+        if path_exists(spark, f"{root}/complete/{name}/_SUCCESS"):
+            return f"{root}/models/{name}"
+    return None
+
+
 def _fit_or_load(spark: SparkSession, data_dir: str, params: ForestParams) -> PipelineModel:
     """Fit the text model on the train rows, or load the copy an earlier run saved."""
-    path = _model_key(spark, data_dir, "model", params) + "/model"
-    # Spark writes a model's metadata before its stages, so only a marker of our own says it is whole.
-    complete = path + "-complete"
-    if path_exists(spark, complete + "/_SUCCESS"):
-        return PipelineModel.load(path)
-    train = _split(spark, data_dir).where("is_train")
-    model = fit_text_model(train, params, "post_id")
-    model.write().overwrite().save(path)
-    spark.range(1).write.mode("overwrite").parquet(complete)
-    return PipelineModel.load(path)
+    root = _model_key(spark, data_dir, "model", params)
+    if _saved_model(spark, root) is None:
+        name = uuid.uuid4().hex
+        train = _split(spark, data_dir).where("is_train")
+        fit_text_model(train, params, "post_id").save(f"{root}/models/{name}")
+        spark.range(1).write.parquet(f"{root}/complete/{name}")
+    return PipelineModel.load(_saved_model(spark, root))
 
 
 def saved_text_model_path(spark: SparkSession, data_dir: str) -> str:
     """Where the 1000-bucket, 50-tree, depth-10 model of the train rows is saved."""
     _fit_or_load(spark, data_dir, FOREST)
-    return _model_key(spark, data_dir, "model", FOREST) + "/model"
+    return _saved_model(spark, _model_key(spark, data_dir, "model", FOREST))
 
 
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,16 +398,16 @@ def posts_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_sentiment_job(
     spark: SparkSession, data_dir: str, out_dir: str, fold_scores_dir: str | None = None
 ) -> DataFrame:
-    """Label, split, search, refit, score and report; write every table to ``out_dir``.
+    """Label, split, search, refit, score and report; write every table to the new folder ``out_dir``.
 
     Writes latest/, labeled/, quarantine/, fold_scores/, model/, predictions/ and report/.
     ``fold_scores_dir`` may name an earlier run's fold scores; finished combinations are kept.
     """
     out = out_dir.rstrip("/")
-    latest_version(read_posts(spark, data_dir), "post_id", "version").write.mode("overwrite").parquet(f"{out}/latest")
+    latest_version(read_posts(spark, data_dir), "post_id", "version").write.parquet(f"{out}/latest")
     checked = label_posts(spark.read.parquet(f"{out}/latest").select("post_id", "version", "sentiment", "post_text"))
-    checked.where(F.col("reason").isNull()).select("post_id", "label", "post_text").write.mode("overwrite").parquet(f"{out}/labeled")
-    checked.where(F.col("reason").isNotNull()).select("post_id", "reason", "sentiment").write.mode("overwrite").parquet(f"{out}/quarantine")
+    checked.where(F.col("reason").isNull()).select("post_id", "label", "post_text").write.parquet(f"{out}/labeled")
+    checked.where(F.col("reason").isNotNull()).select("post_id", "reason", "sentiment").write.parquet(f"{out}/quarantine")
     labeled = spark.read.parquet(f"{out}/labeled")
     split = split_by_key(labeled, "post_id", TRAIN_FRACTION, SPLIT_SEED)
     folds = tokenize(assign_folds(split.where("is_train"), "post_id", 2, FOLD_SEED))
@@ -407,10 +416,10 @@ def run_sentiment_job(
     best = best_params(grid_scores(fold_scores)).first()
     params = ForestParams(best["num_features"], best["num_trees"], best["max_depth"])
     model = fit_text_model(split.where("is_train"), params, "post_id")
-    model.write().overwrite().save(f"{out}/model")
+    model.save(f"{out}/model")
     test = split.where(~F.col("is_train"))
     scored = model.transform(test)
-    scored.select("post_id", "label", *score_columns(params.num_trees)).write.mode("overwrite").parquet(f"{out}/predictions")
+    scored.select("post_id", "label", *score_columns(params.num_trees)).write.parquet(f"{out}/predictions")
     predictions = spark.read.parquet(f"{out}/predictions")
     counts = split.agg(F.count_if("is_train").alias("n_train"), F.count_if(~F.col("is_train")).alias("n_test")).first()
     confusion = confusion_counts(predictions).first()
@@ -451,7 +460,7 @@ def run_sentiment_job(
         ],
         schema,
     )
-    report.coalesce(1).write.mode("overwrite").parquet(f"{out}/report")
+    report.coalesce(1).write.parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")
 
 

@@ -63,3 +63,10 @@ SCHEMAS = {
     "car_specs": CAR_SPECS_SCHEMA,
     "posts": POSTS_SCHEMA,
 }
+
+# Keys and the columns that the jobs compute with; a job also runs on a table whose other columns are null.
+JOB_COLUMNS = {
+    "fuel_records": ("record_id", *FUEL_NUMERIC_COLUMNS),
+    "car_specs": ("spec_id", "doors", "body", "horsepower", "peak_rpm", "city_mpg"),
+    "posts": ("post_id", "sentiment", "post_text"),
+}

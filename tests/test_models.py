@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from mlbatch.operators.clustering import assign_clusters, fit_kmeans, lloyd_step
-from mlbatch.operators.metrics import regression_metrics, roc_auc, roc_auc_binned
-from mlbatch.operators.ordering import with_row_number
+from mlbatch.operators.metrics import auc_of_counts, regression_metrics, roc_auc, roc_auc_binned
+from mlbatch.operators.ordering import in_key_ranges, with_row_number
 from mlbatch.operators.ridge import fit_scaled_ridge
 from mlbatch.operators.sampling import assign_folds, split_by_key
 from mlbatch.plans import cars, fuel
@@ -118,10 +118,23 @@ def test_exact_auc_matches_pair_count(spark):
     assert roc_auc(one_class).first()["auc"] is None
 
 
+def test_auc_of_billions_of_rows(spark):
+    """Made-up counts whose product exceeds a 64-bit integer."""
+    many = 5 * 10**9
+    counts = spark.createDataFrame([(0.1, 0, many), (0.5, many, many), (0.9, many, 0)], "score double, pos long, neg long")
+    assert auc_of_counts(counts).first()["auc"] == pytest.approx(0.875)
+
+
 def test_row_numbers_span_many_ranges(spark):
     keys = random.Random(8).sample(range(10**12), 3000)
     df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(7)
-    numbered = with_row_number(df, "k", rows_per_range=250).collect()
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        ranged = in_key_ranges(df, "k")
+        numbered = with_row_number(df, "k").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", True)
+    assert ranged.select("_range").distinct().count() == 8
     by_key = {r["k"]: r["row_id"] for r in numbered}
     assert sorted(by_key.values()) == list(range(1, 3001))
     assert [by_key[k] for k in sorted(keys)] == list(range(1, 3001))

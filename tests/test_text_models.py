@@ -43,11 +43,14 @@ def test_text_model_learns_planted_token(spark):
 
 def test_test_rows_do_not_change_the_fit(spark):
     df = _planted(spark, n=300)
-    train = df.where("post_id % 10 < 7")
+    more = df.where("post_id % 10 >= 7").withColumns({"post_id": F.col("post_id") + 1000, "post_text": F.lit("awful words")})
     params = ForestParams(50, 5, 3)
-    a = fit_text_model(train, params, "post_id").stages[-1].toDebugString.split("\n", 1)[1]
-    b = fit_text_model(train.unionByName(df.limit(0)), params, "post_id").stages[-1].toDebugString.split("\n", 1)[1]
-    assert a == b
+
+    def fitted(rows):
+        return fit_text_model(rows.where("post_id % 10 < 7"), params, "post_id").stages[-1].toDebugString.split("\n", 1)[1]
+
+    assert fitted(df) == fitted(df.unionByName(more))
+    assert fitted(df) != fitted(df.where("post_id > 50"))
 
 
 def test_grid_search_restarts_without_refitting(spark, tmp_out):
