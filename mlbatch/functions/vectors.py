@@ -1,8 +1,7 @@
 """Access to ML vector columns without leaving the JVM.
 
-``pyspark.ml`` vectors are a user-defined type whose fields SQL cannot address. Their JSON form
-carries the storage fields, so a JSON round trip exposes ``indices`` and ``values`` as arrays.
-The cost is proportional to the stored entries, not to the vector size.
+``pyspark.ml`` vectors are a user-defined type whose fields SQL cannot address, until it is unwrapped
+into its storage fields. The cost is proportional to the stored entries, not to the vector size.
 """
 
 from __future__ import annotations
@@ -10,13 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_VECTOR_STRUCT = "v struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
-
 
 def vector_entries(c: Column | str) -> Column:
     """An array of ``struct(index, value)`` for the stored entries of a dense or sparse vector."""
     vec = F.col(c) if isinstance(c, str) else c
-    parsed = F.from_json(F.to_json(F.struct(vec.alias("v"))), _VECTOR_STRUCT)["v"]
+    parsed = F.unwrap_udt(vec)
     indices = F.when(
         parsed["type"] == 1, F.sequence(F.lit(0), F.size(parsed["values"]) - 1)
     ).otherwise(parsed["indices"])
