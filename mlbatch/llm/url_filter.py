@@ -1,24 +1,27 @@
 """Verdicts on web addresses from rules and from the words in host names and paths.
 
 Names such as ``cheapflights`` are cut into words by a unigram model with the Viterbi algorithm; a
-multinomial naive Bayes model then weighs the words. Both models are counted over all addresses and
-kept in hash tables of a fixed size. Naive Bayes learns from examples that seed words mark, and so
-finds the other words that go with them.
+multinomial naive Bayes model then weighs the words. Both models are counted over all addresses, word
+by word. Only words that occur more than once are kept in memory, at 16 bytes each; the others are known
+by their absence. Naive Bayes learns from examples that seed words mark, and so finds the other words
+that go with them.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mlbatch.llm.line_dedup import LOWER, UPPER
+from mlbatch.llm.words import split_words, text_buffer
 
 # Words that mark a host as an example of an unwanted site.
 SEED_WORDS = (
@@ -26,7 +29,6 @@ SEED_WORDS = (
     "pills", "poker", "porn", "slots", "spam", "viagra", "warez", "xxx",
 )
 
-TABLE_SIZE = 1 << 18
 LONGEST_WORD = 20
 
 # How strongly seed words count as known words when names are cut.
@@ -35,29 +37,50 @@ SEED_COUNT = 100
 _PARTS = re.compile(r"[^\W_]+")
 
 
-def _slot(word: str) -> int:
-    return zlib.crc32(word.encode()) % TABLE_SIZE
+_ANY_BYTE = np.ones(256, dtype=bool)
 
 
-class HostSegmenter:
-    """Cuts names into their most likely words, given a table of hashed word counts."""
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """64-bit hashes of words, none of them empty."""
+    return split_words(*text_buffer(words), _ANY_BYTE).hashes.view(np.int64)
 
-    def __init__(self, counts: np.ndarray):
-        self.counts = counts
-        self.log_total = float(np.log(counts.sum() + 1))
 
-    def _cost(self, word: str) -> float:
-        count = self.counts[_slot(word)]
-        # An unseen word costs more with every letter, so that names are not built from scraps.
-        return self.log_total - float(np.log(count)) if count else self.log_total + 2.5 * len(word)
+@dataclass
+class WordTable:
+    """A number for each of many words, which are told apart by their 64-bit hashes, in ascending order."""
+
+    hashes: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray, values: np.ndarray) -> WordTable:
+        order = np.argsort(hashes)
+        return cls(hashes[order], values[order])
+
+    def find(self, hashes: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+        """The numbers of the given words, and ``otherwise`` for those that are not in the table."""
+        if not len(self.hashes):
+            return otherwise
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, self.values[at], otherwise)
+
+
+class HostSegmenter:
+    """Cuts names into their most likely words, given how often each known word was counted."""
+
+    def __init__(self, counts: WordTable):
+        self.log_total = float(np.log(counts.values.sum() + 1))
+        self.costs = WordTable(counts.hashes, self.log_total - np.log(counts.values))
 
     def segment(self, name: str) -> list[str]:
-        best, back = [0.0], [0]
-        for end in range(1, len(name) + 1):
-            options = ((best[start] + self._cost(name[start:end]), start) for start in range(max(0, end - LONGEST_WORD), end))
-            cost, start = min(options)
-            best.append(cost)
-            back.append(start)
+        spans = [(start, end) for end in range(1, len(name) + 1) for start in range(max(0, end - LONGEST_WORD), end)]
+        # An unseen word costs more with every letter, so that names are not built from scraps.
+        unseen = np.array([self.log_total + 2.5 * (end - start) for start, end in spans])
+        costs = self.costs.find(word_hashes(pa.array([name[start:end] for start, end in spans], pa.string())), unseen)
+        best, back = [0.0] + [np.inf] * len(name), [0] * (len(name) + 1)
+        for (start, end), cost in zip(spans, costs.tolist()):
+            if best[start] + cost < best[end]:
+                best[end], back[end] = best[start] + cost, start
         words, end = [], len(name)
         while end:
             words.append(name[back[end] : end])
@@ -65,15 +88,22 @@ class HostSegmenter:
         return words[::-1]
 
 
-def _words(segmenter: HostSegmenter):
-    @lru_cache(maxsize=50_000)
-    def of_host(host: str) -> tuple[str, ...]:
-        return tuple(w for part in _PARTS.findall(host) for w in segmenter.segment(part))
-
-    def of_path(path: str) -> Iterator[str]:
-        return ("0" if part.isdigit() else part for part in _PARTS.findall(path.lower()))
-
-    return of_host, of_path
+def _page_words(
+    batches: Iterator[pa.RecordBatch], segmenter: HostSegmenter, seeds: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Every batch with the row and the hash of each word, and whether each row's host has a seed word."""
+    marks = frozenset(seeds)
+    segment = lru_cache(maxsize=50_000)(segmenter.segment)
+    for batch in batches:
+        words, sizes, marked = [], [], []
+        for host, path in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist()):
+            of_host = [w for part in _PARTS.findall(host) for w in segment(part)]
+            of_path = ["0" if part.isdigit() else part for part in _PARTS.findall(path.lower())]
+            words += of_host + of_path
+            sizes.append(len(of_host) + len(of_path))
+            marked.append(not marks.isdisjoint(of_host))
+        rows = np.repeat(np.arange(batch.num_rows), np.array(sizes, dtype=np.int64))
+        yield batch, rows, word_hashes(pa.array(words, pa.string())), np.array(marked, dtype=bool)
 
 
 def split_address(url: str) -> tuple[Column, Column]:
@@ -93,52 +123,66 @@ def matching_rule(rules: Sequence[tuple[str, str]]) -> Column:
     return found
 
 
-def _word_counts(addresses: DataFrame) -> np.ndarray:
-    """In how many hosts besides a first each hashed part occurs; at most ``TABLE_SIZE`` rows are collected.
+def _word_counts(addresses: DataFrame) -> WordTable:
+    """In how many hosts besides a first each part of host names occurs.
 
     A part that a single host has is no evidence of a word, as it may be several words joined.
     """
     parts = F.array_distinct(F.regexp_extract_all("host", F.lit(r"([\p{L}\p{N}]+)"), F.lit(1)))
-    rows = (
+    shared = (
         addresses.select("host").distinct().select(F.explode(parts).alias("part"))
-        .groupBy((F.crc32("part") % TABLE_SIZE).alias("slot")).count().toArrow()
+        .groupBy("part").count().where("count > 1").toArrow()
     )
-    counts = np.zeros(TABLE_SIZE)
-    counts[rows.column("slot").to_numpy()] = rows.column("count").to_numpy() - 1
-    for word in SEED_WORDS:
-        counts[_slot(word)] += SEED_COUNT
-    return counts
+    hashes = np.concatenate([word_hashes(shared.column("part")), word_hashes(pa.array(SEED_WORDS))])
+    counts = np.concatenate([shared.column("count").to_numpy() - 1, np.full(len(SEED_WORDS), SEED_COUNT)])
+    hashes, word = np.unique(hashes, return_inverse=True)
+    return WordTable(hashes, np.bincount(word, counts))
 
 
-def _word_odds(addresses: DataFrame, segmenter: HostSegmenter, seeds: Sequence[str]) -> tuple[float, np.ndarray]:
-    """Log odds of an unwanted site: of any site, and for each hashed word."""
-    marks = frozenset(seeds)
+@dataclass
+class WordOdds:
+    """Log odds of an unwanted site: of any site, for each word, and for words that occur only once.
+
+    The latter depend on whether the one page that has the word is marked as unwanted.
+    """
+
+    prior: float
+    words: WordTable
+    once_unmarked: float
+    once_marked: float
+
+    def score(self, rows: np.ndarray, hashes: np.ndarray, marked: np.ndarray) -> np.ndarray:
+        once = np.where(marked, self.once_marked, self.once_unmarked)
+        return self.prior + np.bincount(rows, self.words.find(hashes, once[rows]), len(marked))
 
+
+def _word_odds(addresses: DataFrame, segmenter: HostSegmenter, seeds: Sequence[str]) -> WordOdds:
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of_host, of_path = _words(segmenter)
-        for batch in batches:
-            slots, unwanted = [], []
-            for host, path in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist()):
-                words = of_host(host)
-                found = [-1, *map(_slot, words), *map(_slot, of_path(path))]
-                slots += found
-                unwanted += [int(not marks.isdisjoint(words))] * len(found)
-            yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int64()), pa.array(unwanted, pa.int64())], ["slot", "unwanted"])
-
-    rows = (
-        addresses.where("host <> ''").select("host", "path").mapInArrow(examples, "slot long, unwanted long")
-        .groupBy("slot").agg(F.sum("unwanted").alias("unwanted"), F.count("*").alias("all")).toArrow()
+        for batch, rows, hashes, marked in _page_words(batches, segmenter, seeds):
+            # The null word stands for the page itself.
+            words = pa.concat_arrays([pa.nulls(batch.num_rows, pa.int64()), pa.array(hashes)])
+            unwanted = np.concatenate([marked, marked[rows]]).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([words, pa.array(unwanted)], ["word", "unwanted"])
+
+    found = (
+        addresses.where("host <> ''").select("host", "path").mapInArrow(examples, "word long, unwanted long")
+        .groupBy("word").agg(F.sum("unwanted").alias("unwanted"), F.count("*").alias("all"))
+        # All words that occur once become one row.
+        .groupBy(F.col("word").isNull().alias("page"), F.when(F.col("all") > 1, F.col("word")).alias("word"))
+        .agg(F.sum("unwanted").alias("unwanted"), F.sum("all").alias("all"), F.count("*").alias("words")).toArrow()
+    )
+    pages = found.column("page").to_numpy()
+    bad, every, words = (found.column(c).to_numpy() for c in ("unwanted", "all", "words"))
+    good = every - bad
+    # Every word counts once more on either side.
+    shift = float(np.log((good + words)[~pages].sum() + 1) - np.log((bad + words)[~pages].sum() + 1))
+    repeated = found.column("word").is_valid().to_numpy()
+    hashes = found.column("word").drop_null().to_numpy()
+    return WordOdds(
+        float(np.log((bad[pages].sum() + 1) / (good[pages].sum() + 1))),
+        WordTable.of(hashes, np.log(bad[repeated] + 1) - np.log(good[repeated] + 1) + shift),
+        shift - float(np.log(2)), shift + float(np.log(2)),
     )
-    slots, bad, every = (rows.column(c).to_numpy() for c in ("slot", "unwanted", "all"))
-    sites = slots == -1
-    prior = float(np.log((bad[sites].sum() + 1) / (every[sites].sum() - bad[sites].sum() + 1)))
-    counts = np.ones((2, TABLE_SIZE))
-    counts[0, slots[~sites]] += bad[~sites]
-    counts[1, slots[~sites]] += (every - bad)[~sites]
-    known = np.zeros(TABLE_SIZE, dtype=bool)
-    known[slots[~sites]] = True
-    logs = np.log(counts) - np.log(np.array([[counts[0, known].sum() + 1], [counts[1, known].sum() + 1]]))
-    return prior, np.where(known, logs[0] - logs[1], 0.0)
 
 
 def judge_addresses(pages: DataFrame, rules: Sequence[tuple[str, str]], seeds: Sequence[str] = SEED_WORDS) -> DataFrame:
@@ -153,17 +197,14 @@ def judge_addresses(pages: DataFrame, rules: Sequence[tuple[str, str]], seeds: S
     host, path = split_address("url")
     addresses = pages.select("page_id", host.alias("host"), path.alias("path"))
     segmenter = HostSegmenter(_word_counts(addresses))
-    model = pages.sparkSession.sparkContext.broadcast((segmenter, *_word_odds(addresses, segmenter, seeds)))
+    model = pages.sparkSession.sparkContext.broadcast((segmenter, _word_odds(addresses, segmenter, seeds)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter, prior, odds = model.value
-        of_host, of_path = _words(segmenter)
-        for batch in batches:
-            scores = [
-                prior + sum(odds[_slot(w)] for w in (*of_host(host), *of_path(path))) if host else 0.0
-                for host, path in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist())
-            ]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, "score"])
+        segmenter, odds = model.value
+        for batch, rows, hashes, marked in _page_words(batches, segmenter, seeds):
+            named = pc.not_equal(batch.column("host"), "").to_numpy(zero_copy_only=False)
+            scores = np.where(named, odds.score(rows, hashes, marked), 0.0)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "score"])
 
     key = addresses.schema["page_id"].dataType.simpleString()
     scored = addresses.mapInArrow(score, f"page_id {key}, host string, path string, score double")

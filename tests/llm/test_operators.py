@@ -21,7 +21,7 @@ from mlbatch.llm.quality import keep_good_documents, score_quality
 from mlbatch.llm.sharding import shard_documents
 from mlbatch.llm.token_counts import count_tokens, safe_pieces
 from mlbatch.llm.toxicity import score_toxicity
-from mlbatch.llm.url_filter import HostSegmenter, _slot, judge_addresses
+from mlbatch.llm.url_filter import HostSegmenter, WordTable, _word_counts, judge_addresses, word_hashes
 from mlbatch.llm.vector_search import top_inner_products
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, score double, component long, size string"
@@ -225,10 +225,26 @@ def test_addresses(spark):
 
 
 def test_segmenter_cuts_joined_names():
-    counts = np.zeros(1 << 18)
-    for word in ("cheap", "flights", "book", "shop"):
-        counts[_slot(word)] = 50
-    assert HostSegmenter(counts).segment("cheapflights") == ["cheap", "flights"]
+    known = word_hashes(pa.array(["cheap", "flights", "book", "shop"]))
+    assert HostSegmenter(WordTable.of(known, np.full(4, 50))).segment("cheapflights") == ["cheap", "flights"]
+
+
+def test_names_of_single_hosts_are_not_words(spark):
+    """Made-up hosts: a million names that occur once each do not make a joined name a word."""
+    hosts = spark.range(1_000_000).select(F.concat(F.lit("n"), "id", F.lit(".com")).alias("host"))
+    segmenter = HostSegmenter(_word_counts(hosts))
+    for first, seed in [("cheap", "casino"), ("lucky", "poker"), ("free", "viagra"), ("mega", "jackpot"), ("best", "lottery")]:
+        assert segmenter.segment(first + seed)[-1] == seed
+
+
+def test_words_of_single_pages_weigh_the_same(spark):
+    """Made-up addresses: two hosts, and in each path a word that no other page has."""
+    host = F.when(F.col("id") % 3 == 0, "casino.example.com").otherwise("garden.example.com")
+    pages = spark.range(600_000).select(F.col("id").alias("page_id"), F.concat(F.lit("http://"), host, F.lit("/p"), "id").alias("url"))
+    scores = judge_addresses(pages, []).groupBy("host").agg(F.min("score").alias("low"), F.max("score").alias("high"), F.min("verdict").alias("verdict"))
+    found = {r.host: r for r in scores.collect()}
+    assert all(r.high - r.low < 1e-9 for r in found.values())
+    assert (found["casino.example.com"].verdict, found["garden.example.com"].verdict) == ("block", "allow")
 
 
 def test_word_hashes_do_not_depend_on_the_batch(monkeypatch):
