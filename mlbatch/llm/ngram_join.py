@@ -80,14 +80,20 @@ def _screened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The n-grams of every set that ``set_key`` asks for, once for each task that meets it."""
+    seen = set()
     for batch in batches:
         for rows, sets in _gram_sets(batch):
-            same = _set_keys(sets) == rows.column("set_key").to_numpy()
-            sets = [s for s, keep in zip(sets, same) if keep]
+            nodes = []
+            for i, (key, asked) in enumerate(zip(_set_keys(sets).tolist(), rows.column("set_key").to_pylist())):
+                if key == asked and key not in seen:
+                    seen.add(key)
+                    nodes.append((key, i))
+            sets = [sets[i] for _, i in nodes]
             offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
             grams = pa.array(np.concatenate(sets) if sets else np.zeros(0, np.int64))
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id").filter(pa.array(same)), pa.ListArray.from_arrays(pa.array(offsets), grams)],
+                [pa.array([key for key, _ in nodes], pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), grams)],
                 ["node", "grams"],
             )
 
@@ -142,14 +148,18 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     signed = saved(docs.mapInArrow(_sign, "doc_id long, n_shingles long, set_key long"))
     classes = saved(
         signed.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("n_shingles", "set_key")
-        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     )
-    links = _class_links(docs, classes)
-    merged = connected_components(links)
+    merged = connected_components(_class_links(docs, classes))
+    members = saved(
+        merged.select("node", "component").union(merged.select("component", "component").distinct())
+        .join(classes.select(F.col("set_key").alias("node"), "first_id"), "node")
+    )
+    groups = salted_join(members, members.groupBy("component").agg(F.min("first_id").alias("component_id")), ["component"])
     moved = (
-        classes.join(merged, "node", "left")
-        .withColumn("component_id", F.coalesce("component", "node"))
-        .where("copies > 1 OR component_id <> node")
+        classes.join(groups.select(F.col("node").alias("set_key"), "component_id"), "set_key", "left")
+        .withColumn("component_id", F.coalesce("component_id", "first_id"))
+        .where("copies > 1 OR component_id <> first_id")
         .select("n_shingles", "set_key", "component_id")
     )
     return salted_join(signed, moved, ["n_shingles", "set_key"], "left").select(
@@ -162,20 +172,24 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """Drop every document that is similar to one with a smaller ``doc_id``, directly or over others.
 
     Of each group the document with the smallest ``doc_id`` stays, with all its columns. Rows that
-    repeat a ``doc_id`` count as one document; rows without one stay.
+    repeat a ``doc_id`` count as one document, which is dropped only if others hold all its texts;
+    rows without one stay.
     """
     groups = similar_documents(docs)
-    ends = saved(groups.where("component_id < doc_id").select("doc_id").distinct())
+    ends = saved(groups.groupBy("doc_id").agg(F.max("component_id").alias("last")).where("last < doc_id").select("doc_id"))
     return docs.join(broadcast_if_small(ends), "doc_id", "left_anti").select(*docs.columns)
 
 
 def _class_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) between classes of equal sets that span every group of similar ones."""
+    """Links (``a``, ``b``) between classes of equal sets that span every group of similar ones.
+
+    A class goes by its ``set_key``, as several texts may share a ``doc_id``.
+    """
     unique = _unique_counts(docs.where("doc_id IS NOT NULL").mapInArrow(_screened, "gram long, owner long"))
     open_classes = saved(
         classes.join(unique, classes.set_key == unique.owner, "left")
         .where(MAY_DIFFER * F.coalesce("n_unique", F.lit(0)) <= F.col("n_shingles"))
-        .select(F.col("node").alias("doc_id"), "set_key")
+        .select(F.col("first_id").alias("doc_id"), "set_key")
     )
     sets = saved(
         docs.join(broadcast_if_small(open_classes), "doc_id").select("doc_id", "set_key", "text")
@@ -186,6 +200,8 @@ def _class_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
         sets.join(unique, sets.node == unique.owner, "left")
         .select("node", F.coalesce("n_unique", F.lit(0)).alias("n_unique"), F.size("grams").alias("n"), "grams")
         .where(MAY_DIFFER * F.col("n_unique") <= F.col("n"))
+        # Repeats of a row that several tasks read; the join has already brought them together.
+        .dropDuplicates(["node"])
     )
     return _group_links(sets)
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from mlbatch.llm import words
+from mlbatch.llm import ngram_join, words
 from mlbatch.llm.components import connected_components
 from mlbatch.llm.decontamination import benchmark_matches, remove_benchmark_text
 from mlbatch.llm.line_dedup import drop_common_lines
@@ -79,6 +79,32 @@ def test_similar_documents_match_all_pairs(spark, rows):
     assert {r.doc_id for r in kept.collect()} == {i for i in group if group[i] == i} | {None}
 
 
+def test_texts_that_share_an_id_keep_their_own_links(spark):
+    """Made-up texts: two under one id, of which each has a near copy elsewhere."""
+    texts = [[f"{name}{i}" for i in range(100)] for name in "abc"]
+    near = [[*t[:-1], "end"] for t in texts]
+    docs = [(5, texts[0]), (5, texts[1]), (2, near[0]), (9, near[1]), (5, texts[2])]
+    docs = table(spark, [(i, " ".join(t), "s") for i, t in docs])
+    assert sorted((r.doc_id, r.component_id) for r in similar_documents(docs).collect()) == [(2, 2), (5, 2), (5, 5), (5, 5), (9, 5)]
+    assert sorted(r.doc_id for r in keep_one_of_each_group(docs).collect()) == [2, 5, 5, 5]
+
+
+def test_repeats_of_a_row_are_compared_once(spark, monkeypatch):
+    sizes = spark.sparkContext.accumulator(0)
+    multiply = ngram_join._block_links
+
+    def counted(block):
+        sizes.add(block.num_rows)
+        return multiply(block)
+
+    monkeypatch.setattr(ngram_join, "_block_links", counted)
+    text = [f"a{i}" for i in range(100)]
+    docs = [(5, " ".join(text), "s")] * 300 + [(7, " ".join([*text[:-1], "end"]), "s")]
+    found = similar_documents(table(spark, docs).repartition(8)).collect()
+    assert len(found) == 301 and {r.component_id for r in found} == {5}
+    assert 0 < sizes.value <= 4
+
+
 def test_operators_accept_empty_tables(spark):
     empty = table(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
