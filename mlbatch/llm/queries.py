@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mlbatch.llm.collocations import collocations
 from mlbatch.llm.decontamination import benchmark_matches
 from mlbatch.llm.line_dedup import drop_common_lines
 from mlbatch.llm.mixing import mix_sources
 from mlbatch.llm.ngram_join import similar_documents
 from mlbatch.llm.quality import score_quality
+from mlbatch.llm.repeated_passages import drop_repeated_passages
 from mlbatch.llm.sharding import shard_documents
 from mlbatch.llm.tables import read_corpus_table
 from mlbatch.llm.token_counts import count_tokens
 from mlbatch.llm.toxicity import score_toxicity
 from mlbatch.llm.url_filter import judge_addresses
+from mlbatch.llm.vector_codes import compress_vectors, with_label_errors
 from mlbatch.llm.vector_search import top_inner_products
 
 # Verdicts that hold whatever the words of an address say.
@@ -76,3 +81,21 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_address_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its address."""
     return judge_addresses(read_corpus_table(spark, data_dir, "pages"), ADDRESS_RULES)
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code of every vector, its error and its label's, with a digest of the codebooks."""
+    codes, codebooks = compress_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(str(int(v)) for v in codebooks.ravel()).encode()).hexdigest()
+    return with_label_errors(codes).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's word counts and the digest of its text without passages of earlier documents."""
+    kept = drop_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of every language whose words keep together most."""
+    return collocations(read_corpus_table(spark, data_dir, "documents"))

@@ -50,7 +50,8 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 
 # One value per byte; upper-case letters share their lower-case letter's value.
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=_U64) * _U64(_BASE))
+_EXACT_VALUES = mix(np.arange(1, 257, dtype=_U64) * _U64(_BASE))
+_BYTE_VALUES = _EXACT_VALUES.copy()
 _BYTE_VALUES[0x41:0x5B] = _BYTE_VALUES[0x61:0x7B]
 _POWERS = _powers(_BASE, PIECE_BYTES + 1)
 _INVERSES = _powers(pow(_BASE, -1, 2**64), PIECE_BYTES + 1)
@@ -80,8 +81,8 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def split_words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray) -> Words:
-    """Find and hash the words of every text of a buffer."""
+def split_words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray, fold_case: bool = True) -> Words:
+    """Find and hash the words of every text of a buffer; ``fold_case`` takes A-Z for a-z."""
     inside = word_bytes[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
@@ -93,10 +94,11 @@ def split_words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray) ->
     closes[cuts - 1] = inside[cuts - 1]
     starts = np.flatnonzero(opens)
     ends = np.flatnonzero(closes) + 1
-    return Words(_hash_spans(data, starts, ends), starts, ends, np.searchsorted(starts, bounds))
+    values = _BYTE_VALUES if fold_case else _EXACT_VALUES
+    return Words(_hash_spans(data, starts, ends, values), starts, ends, np.searchsorted(starts, bounds))
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = _BYTE_VALUES) -> np.ndarray:
     """Hash each span as a polynomial of its bytes, a piece of the buffer at a time."""
     out = np.empty(len(starts), dtype=_U64)
     done = 0
@@ -104,12 +106,12 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         origin = starts[done]
         upto = int(np.searchsorted(ends, origin + PIECE_BYTES, side="right"))
         if upto <= done:  # a single word longer than a piece
-            out[done] = _hash_long(data[origin : ends[done]])
+            out[done] = _hash_long(data[origin : ends[done]], values)
             done += 1
             continue
         piece = data[origin : ends[upto - 1]]
         sums = np.zeros(len(piece) + 1, dtype=_U64)
-        np.cumsum(_BYTE_VALUES[piece] * _POWERS[: len(piece)], out=sums[1:])
+        np.cumsum(values[piece] * _POWERS[: len(piece)], out=sums[1:])
         a, b = starts[done:upto] - origin, ends[done:upto] - origin
         out[done:upto] = (sums[b] - sums[a]) * _INVERSES[a]
         done = upto
@@ -121,11 +123,11 @@ def prefix_hashes(data: np.ndarray, words: Words, size: int) -> np.ndarray:
     return _hash_spans(data, words.starts, np.minimum(words.ends, words.starts + size))
 
 
-def _hash_long(word: np.ndarray) -> np.uint64:
+def _hash_long(word: np.ndarray, values: np.ndarray) -> np.uint64:
     total = 0
     for k, at in enumerate(range(0, len(word), PIECE_BYTES)):
         part = word[at : at + PIECE_BYTES]
-        value = int(np.sum(_BYTE_VALUES[part] * _POWERS[: len(part)], dtype=_U64))
+        value = int(np.sum(values[part] * _POWERS[: len(part)], dtype=_U64))
         total += value * pow(_BASE, k * PIECE_BYTES, 2**64)
     return _U64(total % 2**64)
 
