@@ -8,6 +8,8 @@ Input may also be header CSV files. Name the columns whose headers differ from t
 
     python -m mlbatch regression --csv CSV_PATH --column record_id=id --column model_year=year --out OUT_DIR
 
+Files without a key column will do: each of their rows then counts as a record of its own.
+
 On a cluster, zip the package and submit its main module; master and settings (including
 ``spark.checkpoint.dir``) are those of the submission. Without a master, the job runs locally.
 

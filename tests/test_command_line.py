@@ -34,7 +34,7 @@ def test_jobs_give_the_same_report_from_csv(spark, sf0001, tmp_out):
 def test_import_names_missing_columns(spark, tmp_out):
     _write_csv(spark.createDataFrame([(1, "1", "fine")], "id long, sentiment string, post_text string"), f"{tmp_out}/posts")
     with pytest.raises(ValueError, match="post_id"):
-        import_csv_table(spark, f"{tmp_out}/posts", "posts", f"{tmp_out}/data")
+        import_csv_table(spark, f"{tmp_out}/posts", "posts", f"{tmp_out}/data", {"post_id": "no such header"})
     import_csv_table(spark, f"{tmp_out}/posts", "posts", f"{tmp_out}/data", {"post_id": "id"})
     row = spark.read.parquet(f"{tmp_out}/data/posts.parquet").first()
     assert (row.post_id, row.version, row.author) == (1, 1, None)
