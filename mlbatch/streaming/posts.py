@@ -25,8 +25,10 @@ from pyspark.sql import types as T
 from mlbatch.functions.encode import label_contains
 from mlbatch.operators.cleaning import label_posts
 from mlbatch.operators.forest import score_columns
-from mlbatch.sources.keyed_table import read_keyed, upsert
-from mlbatch.streaming.common import read_batches, run_available, write_batch
+from mlbatch.session import path_exists
+from mlbatch.sources.keyed_table import compare, read_keyed, upsert
+from mlbatch.streaming.common import batch_folder, run_available, write_batch
+from mlbatch.streaming.running_counts import add_changes, count_schema, running_counts
 
 LATE_AFTER_SECONDS = 2 * 3600
 
@@ -52,15 +54,25 @@ LABELED_SCHEMA = T.StructType(
 
 
 def run_labeling(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Keep the latest version per post with its label, or the reason why it has none, in one table."""
+    """Keep each post's latest version with its label in one table, or with the reason why it has none in another.
+
+    A new version can move a post from either table to the other.
+    """
     latest = _latest_per_post(stream, ["sentiment", "post_text"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(_with_label(batch), f"{out_dir}/posts", ["post_id"], "version")
+        rows = label_posts(batch).select(*LABELED_SCHEMA.names)
+        upsert(rows, f"{out_dir}/labeled", ["post_id"], "version", gone="reason IS NOT NULL")
+        upsert(rows, f"{out_dir}/quarantine", ["post_id"], "version", gone="reason IS NULL")
+
+    _run(latest, checkpoint, sink, "update")
 
+
+def _run(rows: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+    """Pass everything that has arrived to ``sink``, batch by batch."""
     run_available(
         [
-            lambda: latest.writeStream.outputMode("update")
+            lambda: rows.writeStream.outputMode(mode)
             .option("checkpointLocation", checkpoint)
             .foreachBatch(sink)
             .trigger(availableNow=True)
@@ -69,18 +81,12 @@ def run_labeling(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     )
 
 
-def _with_label(posts: DataFrame) -> DataFrame:
-    return label_posts(posts).select(*LABELED_SCHEMA.names)
-
-
 def labeled_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    posts = read_keyed(spark, f"{out_dir}/posts", LABELED_SCHEMA)
-    return posts.where(F.col("reason").isNull()).select("post_id", "label", "post_text")
+    return read_keyed(spark, f"{out_dir}/labeled", LABELED_SCHEMA).select("post_id", "label", "post_text")
 
 
 def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    posts = read_keyed(spark, f"{out_dir}/posts", LABELED_SCHEMA)
-    return posts.where(F.col("reason").isNotNull()).select("post_id", "reason", "sentiment")
+    return read_keyed(spark, f"{out_dir}/quarantine", LABELED_SCHEMA).select("post_id", "reason", "sentiment")
 
 
 SCORE_SCHEMA = T.StructType(
@@ -113,15 +119,7 @@ def run_scoring(stream: DataFrame, model_path: str, out_dir: str, checkpoint: st
         )
         upsert(scored.unionByName(gone), f"{out_dir}/scores", ["post_id"], "version")
 
-    run_available(
-        [
-            lambda: latest.writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(sink)
-            .trigger(availableNow=True)
-            .start()
-        ]
-    )
+    _run(latest, checkpoint, sink, "update")
 
 
 def current_scores(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -132,70 +130,55 @@ def current_scores(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- counts of current posts
 
 
-def _write_changes(
-    changes: DataFrame, out_dir: str, checkpoint: str, then: Callable[[DataFrame, int], None] | None = None
+def _run_counts(
+    posts: DataFrame, version: str, contributions: Callable[[DataFrame], DataFrame], out_dir: str, checkpoint: str,
+    then: Callable[[DataFrame, int], None] | None = None,
 ) -> None:
-    """Write, for each batch, the posts whose aggregate changed, and then do what ``then`` says."""
+    """Keep the posts that count and, from what each batch changes in them, their running counts."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/changes", batch_id)
+        changes = compare(batch, f"{out_dir}/posts", ["post_id"], version)
+        add_changes(changes, contributions, f"{out_dir}/counts", batch_id)
         if then:
             then(batch, batch_id)
+        changes.apply()
 
-    run_available(
-        [
-            lambda: changes.writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(sink)
-            .trigger(availableNow=True)
-            .start()
-        ]
-    )
-
-
-LABEL_SCHEMA = T.StructType(
-    [T.StructField("post_id", T.LongType()), T.StructField("version", T.IntegerType()), T.StructField("label", T.DoubleType())]
-)
+    _run(posts, checkpoint, sink)
 
 
 def run_label_counts(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Keep each post's label at its latest version, so that it counts once."""
+    """Count current posts per label; a new version moves its post from one label to another."""
     labeled = stream.select("post_id", "version", label_contains("sentiment").alias("label"))
-    _write_changes(_latest_per_post(labeled, ["label"]), out_dir, checkpoint)
+    _run_counts(labeled, "version", lambda posts: posts.select("label"), out_dir, checkpoint)
 
 
-def current_label_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    changes = read_batches(spark, f"{out_dir}/changes", LABEL_SCHEMA)
-    latest = changes.groupBy("post_id").agg(F.max_by(F.struct("label"), "version").alias("latest"))
-    return latest.groupBy(F.col("latest.label").alias("label")).agg(F.count("*").alias("n_posts"))
+LABEL_COUNT_SCHEMA = count_schema(T.StructField("label", T.DoubleType()))
 
 
-ARRIVAL_SCHEMA = T.StructType(
-    [
-        T.StructField("post_id", T.LongType()),
-        T.StructField("received_at", T.TimestampType()),
-        T.StructField("posted_at", T.TimestampType()),
-    ]
-)
+def current_label_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    return running_counts(spark, f"{out_dir}/counts", LABEL_COUNT_SCHEMA).withColumnRenamed("n", "n_posts")
 
 
+HOUR_COUNT_SCHEMA = count_schema(T.StructField("window_start", T.TimestampType()), T.StructField("late", T.BooleanType()))
 NEWEST_SCHEMA = T.StructType([T.StructField("newest", T.TimestampType())])
 
 
 def run_hourly_counts(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Keep each post's first arrival, which decides whether it was late.
+    """Count posts per posting hour by their first arrival, which decides whether a post was late.
 
     An hour is final once something arrived over two hours after its end. Each batch writes the
     hours that became final to ``final_hours``, each hour once; late posts keep adding to the
-    current counts. Of the earlier batches only the posts of those hours are read again.
+    current counts.
     """
     spark = stream.sparkSession
 
     def finish_hours(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, f"{out_dir}/newest", NEWEST_SCHEMA).where(F.col("batch_id") < batch_id)
-        before = earlier.agg(F.max("newest")).first()[0]
-        write_batch(batch.agg(F.max("received_at").alias("newest")), f"{out_dir}/newest", batch_id)
-        now = read_batches(spark, f"{out_dir}/newest", NEWEST_SCHEMA).where(F.col("batch_id") == batch_id).first()["newest"]
+        before = None
+        if path_exists(spark, batch_folder(f"{out_dir}/newest", batch_id - 1)):
+            before = spark.read.schema(NEWEST_SCHEMA).parquet(batch_folder(f"{out_dir}/newest", batch_id - 1)).first()["newest"]
+        now = batch.agg(F.greatest(F.max("received_at"), F.lit(before).cast("timestamp")).alias("newest"))
+        write_batch(now, f"{out_dir}/newest", batch_id)
+        now = spark.read.schema(NEWEST_SCHEMA).parquet(batch_folder(f"{out_dir}/newest", batch_id)).first()["newest"]
         if now is None:
             return
 
@@ -203,26 +186,26 @@ def run_hourly_counts(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
             """The first hour that is not final when ``newest`` has arrived."""
             return F.timestamp_seconds(F.floor((F.unix_seconds(F.lit(newest)) - LATE_AFTER_SECONDS) / 3600) * 3600)
 
-        changes = read_batches(spark, f"{out_dir}/changes", ARRIVAL_SCHEMA)
-        ended = changes.where((F.col("batch_id") <= batch_id) & (F.col("posted_at") < open_from(now)))
+        ended = current_hourly_counts(spark, out_dir).where(F.col("window_start") < open_from(now))
         if before is not None:
-            ended = ended.where(F.col("posted_at") >= open_from(before))
-        write_batch(_count_hours(ended), f"{out_dir}/final_hours", batch_id)
+            ended = ended.where(F.col("window_start") >= open_from(before))
+        write_batch(ended, f"{out_dir}/final_hours", batch_id)
 
-    first = stream.groupBy("post_id").agg(F.min(F.struct("received_at", "posted_at")).alias("first"))
-    _write_changes(first.select("post_id", "first.received_at", "first.posted_at"), out_dir, checkpoint, finish_hours)
+    def hours(posts: DataFrame) -> DataFrame:
+        hour = F.timestamp_seconds(F.floor(F.unix_seconds("posted_at") / 3600) * 3600)
+        late = F.unix_micros("received_at") - F.unix_micros("posted_at") > LATE_AFTER_SECONDS * 1_000_000
+        return posts.select(hour.alias("window_start"), late.alias("late"))
+
+    # An earlier arrival replaces a later one, as a higher version would.
+    arrivals = stream.select("post_id", "received_at", "posted_at", (-F.unix_micros("received_at")).alias("earliness"))
+    _run_counts(arrivals, "earliness", hours, out_dir, checkpoint, finish_hours)
 
 
 def current_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Posts per UTC posting hour, those that first arrived over two hours later apart."""
-    return _count_hours(read_batches(spark, f"{out_dir}/changes", ARRIVAL_SCHEMA))
-
-
-def _count_hours(changes: DataFrame) -> DataFrame:
-    first = changes.groupBy("post_id").agg(F.min(F.struct("received_at", "posted_at")).alias("first")).select("first.*")
-    late = F.unix_micros("received_at") - F.unix_micros("posted_at") > LATE_AFTER_SECONDS * 1_000_000
-    hour = F.timestamp_seconds(F.floor(F.unix_seconds("posted_at") / 3600) * 3600)
-    return first.groupBy(hour.alias("window_start")).agg(F.count_if(~late).alias("n_on_time"), F.count_if(late).alias("n_late"))
+    counts = running_counts(spark, f"{out_dir}/counts", HOUR_COUNT_SCHEMA)
+    parts = [F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).alias(name) for name, late in (("n_on_time", ~F.col("late")), ("n_late", F.col("late")))]
+    return counts.groupBy("window_start").agg(*parts)
 
 
 def run_dedup(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
@@ -248,27 +231,24 @@ def deduplicated_versions(spark: SparkSession, out_dir: str, schema: T.StructTyp
     return spark.read.schema(schema).parquet(f"{out_dir}/versions")
 
 
-DAY_TEXT_SCHEMA = T.StructType(
-    [
-        T.StructField("post_id", T.LongType()),
-        T.StructField("version", T.IntegerType()),
-        T.StructField("day", T.DateType()),
-        T.StructField("text", T.StringType()),
-    ]
-)
+DAY_COUNT_SCHEMA = count_schema(T.StructField("day", T.DateType()), T.StructField("token", T.StringType()))
 
 
 def run_daily_tokens(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Keep each post's latest text and UTC day; a post that cannot be labelled has no text."""
+    """Count, per UTC day, the current labelled posts that hold each token.
+
+    A post that cannot be labelled has no text, and so no tokens.
+    """
     usable = label_contains("sentiment").isNotNull()
     day = F.date_from_unix_date(F.floor(F.unix_seconds("posted_at") / 86_400).cast("int"))
     rows = stream.select("post_id", "version", day.alias("day"), F.when(usable, F.col("post_text")).alias("text"))
-    _write_changes(_latest_per_post(rows, ["day", "text"]), out_dir, checkpoint)
+
+    def tokens(posts: DataFrame) -> DataFrame:
+        tokenized = Tokenizer(inputCol="text", outputCol="tokens").transform(posts.where(F.col("text").isNotNull()))
+        return tokenized.select("day", F.explode(F.array_distinct("tokens")).alias("token"))
+
+    _run_counts(rows, "version", tokens, out_dir, checkpoint)
 
 
 def current_daily_tokens(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per day, the number of current labelled posts that hold each token."""
-    changes = read_batches(spark, f"{out_dir}/changes", DAY_TEXT_SCHEMA)
-    latest = changes.groupBy("post_id").agg(F.max_by(F.struct("day", "text"), "version").alias("latest")).select("latest.*")
-    tokenized = Tokenizer(inputCol="text", outputCol="tokens").transform(latest.where(F.col("text").isNotNull()))
-    return tokenized.select("day", F.explode(F.array_distinct("tokens")).alias("token")).groupBy("day", "token").agg(F.count("*").alias("n_docs"))
+    return running_counts(spark, f"{out_dir}/counts", DAY_COUNT_SCHEMA).withColumnRenamed("n", "n_docs")

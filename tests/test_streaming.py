@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mlbatch.operators.cleaning import label_posts, latest_version
 from mlbatch.sources.schemas import FUEL_RECORDS_SCHEMA, POSTS_SCHEMA
+from mlbatch.sources.keyed_table import compare
 from mlbatch.streaming import fuel as fuel_streams
 from mlbatch.streaming import posts as post_streams
 from mlbatch.streaming.common import read_parquet_stream
+from mlbatch.streaming.running_counts import add_changes, count_schema, running_counts
 from tests.conftest import rows_of
 
 T0 = dt.datetime(2026, 3, 1, 10, 0, 0)
@@ -75,6 +80,26 @@ def test_counts_and_dedup_over_batches(spark, tmp_out):
     assert tokens["bad"] == 2 and "good" not in tokens and tokens["edited"] == 1
 
 
+def test_counts_are_right_after_every_batch(spark, tmp_out):
+    """Made-up posts change their label many times, some out of order; a batch that failed half-way is repeated."""
+    rng = random.Random(7)
+    path, schema = f"{tmp_out}/counts", count_schema(T.StructField("label", T.DoubleType()))
+    latest = {}
+    for batch in range(6):
+        keys = [(rng.randrange(12), rng.randrange(9)) for _ in range(8)]
+        rows = [(post, version, [0.0, 1.0, None][(post + version) % 3]) for post, version in keys]
+        for post, version, label in rows:
+            latest[post] = max(latest.get(post, (-1, None)), (version, label), key=lambda r: r[0])
+        arrived = spark.createDataFrame(rows, "post_id long, version int, label double")
+        for applied in (False, True) if batch % 2 else (True, True):
+            changes = compare(arrived, f"{tmp_out}/posts", ["post_id"], "version")
+            add_changes(changes, lambda posts: posts.select("label"), path, batch)
+            if applied:
+                changes.apply()
+        expected = collections.Counter(label for _, label in latest.values())
+        assert {r.label: r.n for r in running_counts(spark, path, schema).collect()} == expected
+
+
 def test_fuel_validation_counts_each_record_once(spark, tmp_out):
     t = dt.datetime(2026, 3, 1)
     # Made-up fuel records for the test: one bad cell, one re-delivery across files.
@@ -112,6 +137,6 @@ def test_streams_read_folders_old_rows_and_utc(spark, tmp_out):
 
 
 def test_empty_run_leaves_schemas_alone(spark, tmp_out):
-    before = post_streams.LABEL_SCHEMA.simpleString()
+    before = post_streams.LABEL_COUNT_SCHEMA.simpleString()
     assert post_streams.current_label_counts(spark, f"{tmp_out}/none").count() == 0
-    assert post_streams.LABEL_SCHEMA.simpleString() == before
+    assert post_streams.LABEL_COUNT_SCHEMA.simpleString() == before
