@@ -26,6 +26,9 @@ from mlbatch.sources.tables import table_path
 # Most rows that a bucket should hold.
 ROWS_PER_BUCKET = 250_000
 
+# Tasks, and so files, that write a bucket.
+FILES_PER_BUCKET = 4
+
 
 @dataclass(frozen=True)
 class Bucket:
@@ -138,7 +141,8 @@ class Changes:
             fresh = stored.join(replaced, _same_key(stored, replaced, self.key), "left_anti").unionByName(fresh)
         data = f"data/{uuid.uuid4().hex}"
         placed = _placed(fresh, self.key, after)
-        placed.repartition(len(after), "_bucket").write.partitionBy("_bucket").parquet(f"{self.path}/{data}")
+        file = F.pmod(F.xxhash64(F.lit("file"), *self.key), F.lit(FILES_PER_BUCKET))
+        placed.repartition(len(after) * FILES_PER_BUCKET, "_bucket", file).write.partitionBy("_bucket").parquet(f"{self.path}/{data}")
         written = spark.read.parquet(f"{self.path}/{data}").groupBy(F.col("_bucket").cast("string").alias("_bucket")).count().collect() \
             if any(name.startswith("_bucket=") for name in list_dir(spark, f"{self.path}/{data}")) else []
         sizes = {row["_bucket"]: row["count"] for row in written}

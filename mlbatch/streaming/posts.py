@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from mlbatch.functions.encode import label_contains
 from mlbatch.operators.cleaning import label_posts
 from mlbatch.operators.forest import score_columns
-from mlbatch.session import path_exists
+from mlbatch.session import path_exists, scratch_path
 from mlbatch.sources.keyed_table import compare, read_keyed, upsert
 from mlbatch.streaming.common import batch_folder, run_available, write_batch
 from mlbatch.streaming.running_counts import add_changes, count_schema, running_counts
@@ -69,12 +69,18 @@ def run_labeling(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
 
 
 def _run(rows: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None], mode: str = "append") -> None:
-    """Pass everything that has arrived to ``sink``, batch by batch."""
+    """Pass everything that has arrived to ``sink``, batch by batch, each one worked out once."""
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        path = scratch_path(batch.sparkSession, "batch")
+        batch.write.parquet(path)
+        sink(batch.sparkSession.read.schema(batch.schema).parquet(path), batch_id)
+
     run_available(
         [
             lambda: rows.writeStream.outputMode(mode)
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(sink)
+            .foreachBatch(keep)
             .trigger(availableNow=True)
             .start()
         ]
