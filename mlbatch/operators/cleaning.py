@@ -67,11 +67,12 @@ HORSEPOWER_SENTINEL = "?"
 HORSEPOWER_FILL = 80.0
 
 
-def type_fuel_records(raw: DataFrame) -> DataFrame:
+def type_fuel_records(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type de-duplicated fuel records; adds ``reason`` and ``bad_value`` for rows that fail.
 
     Columns: record_id, the seven numeric columns as doubles (horsepower ``?`` as 80.0), car_name,
-    reason (null when the row typed) and bad_value (the raw, untrimmed failing cell).
+    reason (null when the row typed) and bad_value (the raw, untrimmed failing cell), then those of
+    ``keep`` unchanged.
     """
     checks = []
     values = []
@@ -86,9 +87,9 @@ def type_fuel_records(raw: DataFrame) -> DataFrame:
         checks.append((name, ok, cell))
         values.append(value.alias(name))
     reason, bad_value = _first_failure(checks)
-    deduped = dedup_by_key(raw.select("record_id", *FUEL_NUMERIC_COLUMNS, "car_name"), ["record_id"])
+    deduped = dedup_by_key(raw.select("record_id", *FUEL_NUMERIC_COLUMNS, "car_name", *keep), ["record_id"])
     return deduped.select(
-        "record_id", *values, "car_name", reason.alias("reason"), bad_value.alias("bad_value")
+        "record_id", *values, "car_name", reason.alias("reason"), bad_value.alias("bad_value"), *keep
     )
 
 

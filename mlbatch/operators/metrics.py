@@ -97,6 +97,31 @@ def auc_of_counts(per_score: DataFrame) -> DataFrame:
     )
 
 
+def roc_auc_by_group(df: DataFrame, group: str, score: str = "score", label: str = "label") -> DataFrame:
+    """Exact area under the ROC curve of every group: ``group`` and ``auc``, null for one class only.
+
+    As for one group, rows are first reduced to distinct scores. All groups are then sorted together by
+    group and score, so neither a large group nor many small ones weigh on one task.
+    """
+    per_score = (
+        df.where(F.col(group).isNotNull() & F.col(score).isNotNull() & F.col(label).isNotNull())
+        .groupBy(F.struct(F.col(group).alias("group"), F.col(score).cast("double").alias("score")).alias("place"))
+        .agg(F.count_if(F.col(label) == 1.0).alias("pos"), F.count_if(F.col(label) != 1.0).alias("neg"))
+    )
+    ranged = in_key_ranges(per_score, "place").withColumn("group", F.col("place.group"))
+    # One row for each group and range that meet, of which there are hardly more than groups and ranges.
+    parts = ranged.groupBy("group", "_range").agg(F.sum("neg").alias("_neg"))
+    ranges = Window.partitionBy("group").orderBy("_range")
+    earlier = parts.select("group", "_range", (F.sum("_neg").over(ranges) - F.col("_neg")).alias("_offset"))
+    within = Window.partitionBy("_range", "group").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.col("_offset") + F.coalesce(F.sum("neg").over(within), F.lit(0))
+    totals = ranged.join(earlier, ["group", "_range"]).withColumn("below", below).groupBy("group").agg(
+        F.sum(F.col("pos").cast("double") * (F.col("below") + F.col("neg") * 0.5)).alias("u"), F.sum("pos").alias("p"), F.sum("neg").alias("q")
+    )
+    both = (F.col("p") > 0) & (F.col("q") > 0)
+    return totals.select(F.col("group").alias(group), F.when(both, F.col("u") / F.col("p") / F.col("q")).alias("auc"))
+
+
 def roc_auc_binned(df: DataFrame, score: str = "score", label: str = "label", num_bins: int = 1000) -> DataFrame:
     """Approximate ROC AUC from at most about ``num_bins`` score thresholds.
 

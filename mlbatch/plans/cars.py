@@ -18,6 +18,7 @@ from mlbatch.operators.cleaning import (
     typed_rows,
 )
 from mlbatch.operators.clustering import (
+    assignment_agreement,
     assign_clusters,
     centres_frame,
     cluster_cost,
@@ -37,6 +38,7 @@ K = 4
 SEED = 1
 MAX_ITER = 20
 COST_KS = tuple(range(2, 9))
+STABILITY_SEEDS = tuple(range(1, 6))
 
 
 def encoded_or_failed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,6 +174,15 @@ def kmeans_cost_by_k(spark: SparkSession, data_dir: str, ks=COST_KS) -> DataFram
     )
 
 
+def cluster_seed_stability(spark: SparkSession, data_dir: str, seeds=STABILITY_SEEDS) -> DataFrame:
+    """How far the fits of two seeds agree: pairs of cars together and apart in both, and their share."""
+    scaled, _ = _scaled(spark, data_dir)
+    fits = {seed: fit_kmeans(scaled, FEATURES, k=K, seed=seed, max_iter=MAX_ITER, key="spec_id") for seed in seeds}
+    agreement = assignment_agreement(scaled, {seed: nearest_centre(FEATURES, centres)["cluster"] for seed, centres in fits.items()})
+    rows = [(a, b, together, apart, (together + apart) / every if every else None) for (a, b), (together, apart, every) in agreement.items()]
+    return spark.createDataFrame(rows, "seed_a int, seed_b int, n_together long, n_apart long, rand_index double")
+
+
 def run_clustering_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Encode, scale, fit and report; write encoded/, quarantine/, assignments/, centres/, report/."""
     out = out_dir.rstrip("/")

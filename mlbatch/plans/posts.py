@@ -302,6 +302,16 @@ def saved_text_model_path(spark: SparkSession, data_dir: str) -> str:
     return _saved_model(spark, _model_key(spark, data_dir, "model", FOREST))
 
 
+def fitted_text_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The model of the train posts with 1000 buckets, 50 trees and depth 10."""
+    return _fit_or_load(spark, data_dir, FOREST)
+
+
+def train_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled posts that models are fitted on."""
+    return _split(spark, data_dir).where("is_train")
+
+
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth and node count of each of the 50 trees."""
     model = _fit_or_load(spark, data_dir, FOREST)
