@@ -50,7 +50,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
         # The level, in words per unit of weight, if this source and all that fill later share the rest.
         .withColumn("level", (share * F.sum("source_size").over(everything) - F.coalesce(F.sum("most").over(earlier), F.lit(0.0)))
                     / (F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(earlier), F.lit(0.0))))
-        .withColumn("final", F.min(F.when(F.col("fills_at") > F.col("level"), F.struct("fills_at", "source", "level"))).over(everything)["level"])
+        # Sources that fill at the same level belong together; the first of them still counts them all.
+        .withColumn("final", F.min(F.when(F.col("fills_at") > F.col("level"), F.struct("fills_at", F.col("source").isNull(), "source", "level"))).over(everything)["level"])
         .select("source", "source_size", F.least("most", F.coalesce(F.col("final") * F.col("weight"), "most")).alias("target"))
     )
 
@@ -97,22 +98,19 @@ def mix_sources(
 ) -> DataFrame:
     """Decide how many words a weighted mixture takes from every document.
 
-    ``docs`` needs ``doc_id``, ``text`` and ``source``; all its columns are kept, and ``size`` (words
-    of the text), ``source_size``, ``target``, ``epochs`` (full passes) and ``taken`` (words taken,
-    repeats counted) are added. A null source is a source of its own. Empty and null texts have size
+    ``docs`` needs ``doc_id``, ``text`` and ``source``. Returns each row as ``document``, a struct of all
+    its columns, with ``size`` (words of the text), ``source_size``, ``target``, ``epochs`` (full passes),
+    ``taken`` (words taken, repeats counted) and ``whole`` (how often all of it is taken). A null source is a source of its own. Empty and null texts have size
     0. The choice depends only on ``doc_id`` and text, so reruns agree; rows equal in both are cut
     alike. A mixture takes each source's target to within one word per document at the cut.
     """
-    added = ("size", "source_size", "target", "epochs", "taken", "cut_key", "cut_share")
     cuts = mixture_cuts(docs, weights, share, most_epochs).withColumnRenamed("source", "_source")
+    kept = docs.select(F.struct(*docs.columns).alias("_row"), "source", word_count("text").alias("size"), _key().alias("_key"))
     size = F.col("size")
     last = F.when(F.col("_key") < F.col("cut_key"), size).when(F.col("_key") == F.col("cut_key"), F.floor(size * F.col("cut_share"))).otherwise(0)
-    return (
-        docs.drop(*added).withColumn("size", word_count("text")).withColumn("_key", _key())
-        .join(broadcast_if_small(cuts), F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("taken", (F.col("epochs") * size + last).cast("long"))
-        .withColumn("whole", F.col("epochs") + (F.col("_key") < F.col("cut_key")).cast("int"))
-        .drop("_source", "_key", "cut_key", "cut_share")
+    return kept.join(broadcast_if_small(cuts), F.col("source").eqNullSafe(F.col("_source"))).select(
+        F.col("_row").alias("document"), "size", "source_size", "target", "epochs", (F.col("epochs") * size + last).cast("long").alias("taken"),
+        (F.col("epochs") + (F.col("_key") < F.col("cut_key")).cast("int")).alias("whole"),
     )
 
 
@@ -124,9 +122,11 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """
     mixed = mix_sources(docs, **options)
     rest = F.col("taken") - F.col("whole") * F.col("size")
-    start = F.array_join(F.slice(F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"), F.lit(1), rest.cast("int")), "")
-    texts = F.concat(F.array_repeat("text", F.col("whole").cast("int")), F.when(rest > 0, F.array(start)).otherwise(F.array().cast("array<string>")))
-    out = mixed.withColumn("text", F.explode(texts))
+    text = F.col("document.text")
+    start = F.array_join(F.slice(F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"), F.lit(1), rest.cast("int")), "")
+    texts = F.concat(F.array_repeat(text, F.col("whole").cast("int")), F.when(rest > 0, F.array(start)).otherwise(F.array().cast("array<string>")))
+    out = mixed.select("document", F.explode(texts).alias("taken_text"))
+    changed = {"text": F.col("taken_text")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+        changed["n_chars"] = F.length("taken_text").cast(docs.schema["n_chars"].dataType)
+    return out.select(*(changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from mlbatch.llm.tables import unused_name
 from mlbatch.llm.training_rows import TRAINING_ROWS, hash_remainder, labelled_documents
 from mlbatch.llm.words import SPACED, mix, split_words, text_buffer, text_slices
 
@@ -123,18 +124,17 @@ def quality_model(docs: DataFrame, labels: DataFrame, usable: Column, label: str
     return fit_pairwise_ranker(flat.reshape(table.num_rows, -1) if table.num_rows else np.zeros((0, 0)), table.column("label").to_numpy())
 
 
-def add_quality_score(docs: DataFrame, model: PairwiseRanker) -> DataFrame:
-    """Append ``quality_score`` (0 to 1) to every row; null and empty texts are scored as such."""
+def add_quality_score(docs: DataFrame, model: PairwiseRanker, name: str = "quality_score") -> DataFrame:
+    """Append a score (0 to 1) to every row; null and empty texts are scored as such."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    docs = docs.drop("quality_score")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 scores = pa.array(shared.value.score(text_measures(part.column("text"))))
-                yield pa.RecordBatch.from_arrays([*part.columns, scores], [*part.schema.names, "quality_score"])
+                yield pa.RecordBatch.from_arrays([*part.columns, scores], [*part.schema.names, name])
 
-    return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField("quality_score", DoubleType())]))
+    return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField(name, DoubleType())]))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2) -> DataFrame:
@@ -156,4 +156,5 @@ def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out:
 def keep_good_documents(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2) -> DataFrame:
     """The rows of ``docs`` that score as good, with all their columns."""
     model = quality_model(docs, labels, hash_remainder("doc_id", folds) != held_out)
-    return add_quality_score(docs, model).where(F.col("quality_score") >= GOOD).select(*docs.columns)
+    score = unused_name(docs, "quality_score")
+    return add_quality_score(docs, model, score).where(F.col(score) >= GOOD).drop(score)

@@ -34,7 +34,7 @@ def document_similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mixture of all sources takes."""
     mixed = mix_sources(read_corpus_table(spark, data_dir, "documents"))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+    return mixed.select("document.doc_id", "size", "source_size", "target", "taken")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

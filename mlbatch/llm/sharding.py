@@ -55,27 +55,36 @@ def shard_directory(sized: DataFrame, most_bytes: int) -> DataFrame:
 
 
 def shard_documents(docs: DataFrame, most_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Add ``n_bytes``, ``shard`` and ``shard_bytes`` to every row of ``docs``.
+    """Add ``n_bytes``, ``shard`` and ``shard_bytes`` to every row of ``docs``, in place of columns of that name.
 
     ``shard`` is the run of hash bits that the shard's documents have in common, as text; it is empty
     when everything fits one shard. No shard holds more than ``most_bytes`` of UTF-8 text, unless a
     single document, or rows equal in ``doc_id`` and text, do. ``docs`` needs ``doc_id`` and ``text``;
     null texts have no bytes. A shard keeps its documents when others are added, until it splits.
     """
-    sized = docs.drop("n_bytes", "shard", "shard_bytes", "_hash").withColumn(
-        "n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    ).withColumn("_hash", F.xxhash64("doc_id", "text"))
+    rows = docs.drop("n_bytes", "shard", "shard_bytes")
+    sized = rows.select(
+        F.struct(*rows.columns).alias("_row"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.xxhash64("doc_id", "text").alias("_hash"),
+    )
     directory = shard_directory(sized.select("_hash", "n_bytes"), most_bytes)
     depths = sorted(row[0] for row in directory.select("depth").distinct().collect())
+    if not depths:
+        return sized.select("_row.*", "n_bytes", F.lit("").alias("shard"), F.lit(0).cast("long").alias("shard_bytes"))
     slots = F.array(*(F.struct(F.lit(d).alias("depth"), _prefix(F.lit(d)).alias("prefix")) for d in depths))
     directory = directory.select(
         F.struct("depth", "prefix").alias("_slot"),
         F.when(F.col("depth") == 0, "").otherwise(F.expr("right(lpad(bin(prefix), 64, '0'), depth)")).alias("shard"),
         "shard_bytes",
     )
-    if not depths:
-        return sized.drop("_hash").withColumns({"shard": F.lit(""), "shard_bytes": F.lit(0).cast("long")})
-    return sized.withColumn("_slot", F.explode(slots)).join(broadcast_if_small(directory), "_slot").drop("_slot", "_hash")
+    few = broadcast_if_small(directory)
+    if few is not directory:
+        found = sized.withColumn("_slot", F.explode(slots)).join(few, "_slot")
+    else:
+        # Only hashes look for their shards, and the texts follow once.
+        hashes = sized.select("_hash").distinct().withColumn("_slot", F.explode(slots)).join(directory, "_slot")
+        found = sized.join(hashes, "_hash")
+    return found.select("_row.*", "n_bytes", "shard", "shard_bytes")
 
 
 def write_shards(docs: DataFrame, path: str, most_bytes: int = SHARD_BYTES) -> None:

@@ -21,8 +21,8 @@ QUERY_ROWS, CANDIDATE_ROWS = 1024, 8192
 
 BINS = 2048
 
-# Scores are limited to this size; below EXACT, products of doubles are exact.
-MOST_SCORE, EXACT = 2**60, 2**53
+# Scores are those of a long; below EXACT, products of doubles are exact.
+MOST_SCORE, EXACT = 2**63 - 1, 2**53
 
 
 def _scores(queries: pa.Table, candidates: pa.Table, exact: bool) -> np.ndarray:
@@ -54,8 +54,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
     ``vectors`` needs ``vec_id`` and ``embedding``; ``is_query`` picks the queries. Components x count
     as floor(1024 * x). Candidates are all rows but the query's own id, of the same length; ties go to
     the smaller ``vec_id``. Rows without an id and vectors that are null or hold a null, NaN or
-    infinite component take no part; rows that repeat an id count once. Scores beyond 2**60 count as
-    2**60. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; all candidates if fewer.
+    infinite component take no part; rows that repeat an id count once. Scores beyond a long count as
+    the largest or smallest one. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; all candidates if fewer.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     valid = saved(
@@ -64,7 +64,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
     )
     square = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + F.pow(F.floor(SCALE * x.cast("double")).cast("double"), 2.0))
     n_rows, n_queries, norm = valid.agg(F.count("*"), F.count_if(is_query), F.max(square)).first()
-    bound = int(min((norm or 0) + 1, MOST_SCORE))
+    # No score is larger than the largest squared length, which doubles may round down.
+    bound = int(min((norm or 0) * (1 + 1e-9) + 1, MOST_SCORE))
     exact = (norm or 0) < EXACT
     query_blocks, row_blocks = -(-n_queries // QUERY_ROWS) or 1, -(-n_rows // CANDIDATE_ROWS) or 1
 
@@ -76,21 +77,23 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
 
     candidates = valid.withColumns({"rows": block("vec_id", row_blocks), "queries": every(query_blocks)})
     queries = valid.where(is_query).withColumnRenamed("vec_id", "query_id")
-    queries = queries.withColumns({"low": F.lit(-bound), "width": F.lit(2 * bound + 1), "missing": F.lit(k)})
-    queries = queries.select("query_id", "embedding", *(F.col(c).cast("long").alias(c) for c in ("low", "width", "missing")))
+    queries = queries.select("query_id", "embedding", F.lit(-bound).cast("long").alias("low"), F.lit(k).cast("long").alias("missing"))
 
     def meet(queries: DataFrame, score, schema: str) -> DataFrame:
         placed = queries.withColumns({"queries": block("query_id", query_blocks), "rows": every(row_blocks)})
         return placed.groupBy("queries", "rows").cogroup(candidates.groupBy("queries", "rows")).applyInArrow(score, schema)
 
     def histogram(left: pa.Table, right: pa.Table) -> pa.Table:
-        """Counts per bin from the top down, as far as this block's own k-th score in range."""
+        """Counts per bin from the top down, as far as this block's own k-th score in range.
+
+        Distances from the low end are unsigned, as the range can be as wide as all longs.
+        """
         ids, bins, counts = [], [], []
         scores = _scores(left, right, exact) if left.num_rows and right.num_rows else []
-        state = zip(*(left.column(c).to_pylist() for c in ("query_id", "low", "width", "missing")))
-        for (query, low, width, missing), row in zip(state, scores):
-            row = row[(row >= low) & (row < low + width)]
-            found, number = np.unique((row - low) // -(-width // BINS), return_counts=True)
+        state = zip(*(left.column(c).to_pylist() for c in ("query_id", "low", "missing")))
+        for (query, low, missing), row in zip(state, scores):
+            above = row[row >= low].view(np.uint64) - np.int64(low).view(np.uint64)
+            found, number = np.unique(above[above < width] // np.uint64(-(-width // BINS)), return_counts=True)
             upto = int(np.searchsorted(np.cumsum(number[::-1]), missing)) + 1
             ids += [query] * len(found[::-1][:upto])
             bins += found[::-1][:upto].tolist()
@@ -107,8 +110,9 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
         # A query with fewer candidates than asked for keeps the lowest bin, and so gets them all.
         queries = saved(
             queries.join(reached, "query_id", "left").select(
-                "query_id", "embedding", (F.col("low") + F.coalesce("bin", F.lit(0)) * step).alias("low"),
-                F.lit(step).cast("long").alias("width"), (F.col("missing") - F.coalesce("above", F.lit(0))).alias("missing"),
+                "query_id", "embedding",
+                (F.col("low").cast("decimal(38,0)") + F.coalesce("bin", F.lit(0)).cast("decimal(18,0)") * F.lit(step).cast("decimal(19,0)")).cast("long").alias("low"),
+                (F.col("missing") - F.coalesce("above", F.lit(0))).alias("missing"),
             )
         )
         width = step
