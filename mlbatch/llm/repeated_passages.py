@@ -34,6 +34,9 @@ WINDOW, ANCHOR = 50, 16
 # Words in the trees of one group, on average, and the most segments of one run that go into a tree.
 GROUP_WORDS, TREE_SEGMENTS = 1_000_000, 2_000
 
+# Runs that may be sent to every task, together with the documents that hold them; 32 MiB.
+SENT_RUNS = 4 << 20
+
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -237,8 +240,9 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHO
 
     def wanted(column: str) -> DataFrame:
         rows = asked.where(~F.col("whole") & (F.size(column) > 0)).select("doc_id", "text_key", F.col(column).alias("runs"))
+        few = (rows.agg(F.sum(F.size("runs"))).first()[0] or 0) <= SENT_RUNS
         # Repeats of a row give the same passages again, which changes nothing.
-        return texts.join(broadcast_if_small(rows), ["doc_id", "text_key"])
+        return texts.join(F.broadcast(rows) if few else rows, ["doc_id", "text_key"])
 
     segment_words = shared.where(F.col("n") <= TREE_SEGMENTS).agg(F.sum("n")).first()[0] or 0
     groups = max(1, segment_words * 2 * window // GROUP_WORDS)
