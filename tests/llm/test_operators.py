@@ -90,19 +90,18 @@ def test_texts_that_share_an_id_keep_their_own_links(spark):
 
 
 def test_repeats_of_a_row_are_compared_once(spark, monkeypatch):
-    sizes = spark.sparkContext.accumulator(0)
-    multiply = ngram_join._block_links
+    compared, link = [], ngram_join._group_links
 
-    def counted(block):
-        sizes.add(block.num_rows)
-        return multiply(block)
+    def counted(sets):
+        compared.append(sets.count())
+        return link(sets)
 
-    monkeypatch.setattr(ngram_join, "_block_links", counted)
+    monkeypatch.setattr(ngram_join, "_group_links", counted)
     text = [f"a{i}" for i in range(100)]
     docs = [(5, " ".join(text), "s")] * 300 + [(7, " ".join([*text[:-1], "end"]), "s")]
     found = similar_documents(table(spark, docs).repartition(8)).collect()
     assert len(found) == 301 and {r.component_id for r in found} == {5}
-    assert 0 < sizes.value <= 4
+    assert compared == [2]
 
 
 def test_operators_accept_empty_tables(spark):
@@ -127,16 +126,41 @@ def test_components_of_chains(spark):
 def test_mixture_meets_targets(spark, rows):
     found = mix_sources(table(spark, rows)).collect()
     assert len(found) == len(rows)
-    for source in {r.source for r in found}:
-        own = [r for r in found if r.source == source]
+    for source in {r.document.source for r in found}:
+        own = [r for r in found if r.document.source == source]
         assert abs(sum(r.taken for r in own) - own[0].target) <= 3
         assert all(0 <= r.taken <= 2 * r.size for r in own)
         assert own[0].source_size == sum(r.size for r in own)
-    assert abs(sum(r.target for r in {r.source: r for r in found}.values()) - 1.5 * sum(r.size for r in found)) < 1e-6
+    assert abs(sum(r.target for r in {r.document.source: r for r in found}.values()) - 1.5 * sum(r.size for r in found)) < 1e-6
     taken = mixed_documents(table(spark, rows)).collect()
     assert abs(sum(len((r.text or "").split()) for r in taken) - sum(r.taken for r in found)) <= 0
 
 
+def test_stages_leave_other_columns_alone(spark, rows):
+    """Every stage of a corpus pipeline on documents with columns named like those that the stages work with."""
+    own = ("size", "target", "taken", "epochs", "whole", "cut_key", "cut_share", "source_size", "quality_score", "_quality_score", "_slot",
+           "_hash", "_key", "_row", "_source", "document", "set_key", "node", "runs", "depth", "prefix", "taken_text", "component_id", "last", "label")
+    docs = table(spark, rows).select("doc_id", "text", "source", "n_chars")
+    docs = docs.withColumns({c: F.concat(F.lit(c), F.coalesce(F.col("doc_id").cast("string"), F.lit("-"))) for c in own})
+    labels = spark.createDataFrame([(i, i % 2) for i in range(90)], "doc_id long, quality int")
+    bench = spark.createDataFrame([("b", rows[3][1])], "item_id string, text string")
+    kept = [keep_good_documents(docs, labels), keep_one_of_each_group(docs), remove_benchmark_text(docs, bench), mixed_documents(docs), shard_documents(docs)]
+    for frame in kept:
+        assert set(docs.columns) <= set(frame.columns)
+        found = frame.collect()
+        assert found and all(r[c] == f"{c}{'-' if r.doc_id is None else r.doc_id}" for r in found for c in own)
+
+
+def test_high_scores_keep_their_order(spark):
+    """Made-up vectors with inner products between 2**60 and 2**63."""
+    values = [(0, [2.0**21, 0.0]), (1, [2.0**19, 1.0]), (2, [2.0**20.4, 0.0]), (3, [2.0**21.9, 0.5]), (4, [-(2.0**21.5), 0.0]), (5, [2.0**21.9 + 1, 0.0]), (6, [2.0**30, 0.0])]
+    docs = spark.createDataFrame(values, "vec_id long, embedding array<double>")
+    found = [(r["vec_id"], r["score"]) for r in top_inner_products(docs, F.col("vec_id") == 0, 5).orderBy("rank").collect()]
+    whole = {i: [int(np.floor(1024 * x)) for x in v] for i, v in values}
+    scores = {i: min(sum(a * b for a, b in zip(whole[0], v)), 2**63 - 1) for i, v in whole.items() if i}
+    assert found == sorted(scores.items(), key=lambda r: (-r[1], r[0]))[:5] and found[1][1] > 2**62
+
+
 def test_token_counts_equal_the_library(spark, rows):
     import sentencepiece
 
@@ -282,3 +306,51 @@ def test_word_hashes_do_not_depend_on_the_batch(monkeypatch):
     pieces = words.split_words(*words.text_buffer(pa.array(texts)), words.SPACED)
     assert (pieces.hashes == whole.hashes).all()
     assert hashlib.sha256(whole.hashes.tobytes()).digest() == hashlib.sha256(pieces.hashes.tobytes()).digest()
+
+
+def test_large_groups_link_through_their_typical_text(spark, monkeypatch):
+    """Made-up groups of near copies, some of which only resemble each other, in blocks of a few rows."""
+    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", 5)
+    rng = random.Random(9)
+    rows = []
+    for group in range(3):
+        text = [f"g{group}w{i}" for i in range(120)]
+        for _ in range(25):
+            if rng.random() < 0.5:
+                text[rng.randrange(len(text))] = f"x{rng.randrange(10**6)}"
+            copy = list(text)
+            copy[rng.randrange(len(text))] = "y"
+            rows.append((len(rows), " ".join(copy), "s"))
+    rng.shuffle(rows)
+    _, group = expected_groups(rows)
+    assert {r.doc_id: r.component_id for r in similar_documents(table(spark, rows)).collect()} == group
+
+
+def test_overlaps_of_very_large_sets_are_exact():
+    """Two sets just below and just above the threshold, too large for 32-bit floats."""
+    size = 2_250_008
+    for shared, linked in ((2_000_007, 0), (2_000_008, 1)):
+        first, second = np.arange(size), np.concatenate([np.arange(shared), np.arange(size, 2 * size - shared)])
+        assert (100 * shared >= 80 * (2 * size - shared)) == bool(linked)
+        sets = pa.table({"node": [1, 2], "grams": pa.array([first, second], pa.list_(pa.int64()))})
+        assert ngram_join._block_links(sets).num_rows == linked
+
+
+def test_mixture_targets_follow_the_rule(spark):
+    """Every target is worked out again, with sources that tie, null among them."""
+    for sizes in ({"a": 3000, "b": 1, "c": 1, None: 3000}, {None: 5, "a": 5, "b": 5}, {"a": 1, "b": 700, "c": 90, "d": 90, None: 2}, {"x": 10}):
+        names = sorted((s for s in sizes if s), key=str.encode) + [s for s in sizes if s is None]
+        weights = {s: (3, 1, 2)[i % 3] for i, s in enumerate(names)}
+        rest, full = 1.5 * sum(sizes.values()), set()
+        while True:
+            level = rest / sum(w for s, w in weights.items() if s not in full) if len(full) < len(sizes) else 0
+            over = {s for s in sizes if s not in full and level * weights[s] > 2 * sizes[s]}
+            if not over:
+                break
+            rest -= sum(2 * sizes[s] for s in over)
+            full |= over
+        docs = table(spark, [(i, "word " * n, s) for i, (s, n) in enumerate(sizes.items())])
+        for row in mix_sources(docs).collect():
+            source = row.document.source
+            expected = 2 * sizes[source] if source in full else level * weights[source]
+            assert row.target == pytest.approx(expected) and abs(row.taken - row.target) <= 1
