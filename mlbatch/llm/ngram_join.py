@@ -9,8 +9,10 @@ that can hold a similar pair:
    only a common passage.
 3. Similar sets must share one of their first n-grams in a fixed order (as many as may differ, plus
    one). Each such n-gram names the most typical document that holds it, and all documents that
-   meet under one name form a group; large groups are cut into blocks, and each pair of blocks is
-   multiplied on its own.
+   meet under one name form a group. Every document is first compared with the most typical one that
+   it meets under. A group that these links connect is settled; in others, all pairs are compared but
+   those inside the largest connected part. Large groups are cut into blocks, and each pair of blocks
+   is multiplied on its own.
 4. A block product accumulates overlap counts over slabs of n-grams, drops pairs below the bound
    that their sizes set, and returns a spanning set of links, never all pairs.
 """
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mlbatch.llm.components import connected_components
@@ -117,12 +119,13 @@ def _block_links(table: pa.Table) -> pa.Table:
     rows, columns = rows[shared], np.unique(columns[shared], return_inverse=True)[1]
     order = np.argsort(columns, kind="stable")
     rows, columns = rows[order], columns[order]
-    overlap = np.zeros((len(sizes), len(sizes)), dtype=np.float32)
+    overlap = np.zeros((len(sizes), len(sizes)), dtype=np.int64)
     for first in range(0, int(columns[-1]) + 1 if len(columns) else 0, SLAB):
         a, b = np.searchsorted(columns, [first, first + SLAB])
         slab = np.zeros((len(sizes), SLAB), dtype=np.float32)
         slab[rows[a:b], columns[a:b] - first] = 1
-        overlap += slab @ slab.T
+        # Exact, as a slab has few enough columns for 32-bit floats; the sum over all slabs may not.
+        overlap += (slab @ slab.T).astype(np.int64)
     linked = OVERLAP_FACTOR * overlap >= SIZE_FACTOR * (sizes[:, None] + sizes[None, :])
     nodes = table.column("node").to_numpy()
     roots, before = nodes, None
@@ -194,16 +197,20 @@ def _class_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     sets = saved(
         docs.join(broadcast_if_small(open_classes), "doc_id").select("doc_id", "set_key", "text")
         .mapInArrow(_full_sets, "node long, grams array<long>")
+        .select(F.monotonically_increasing_id().alias("row"), "node", F.size("grams").alias("n"), "grams")
     )
     unique = _unique_counts(sets.select(F.explode("grams").alias("gram"), F.col("node").alias("owner")))
-    sets = saved(
-        sets.join(unique, sets.node == unique.owner, "left")
-        .select("node", F.coalesce("n_unique", F.lit(0)).alias("n_unique"), F.size("grams").alias("n"), "grams")
-        .where(MAY_DIFFER * F.col("n_unique") <= F.col("n"))
-        # Repeats of a row that several tasks read; the join has already brought them together.
-        .dropDuplicates(["node"])
+    # Several tasks may have read repeats of a row, of which one is enough. Only narrow rows are compared for that.
+    once = sets.groupBy("node").agg(F.min("row").alias("row"), F.first("n").alias("n"))
+    chosen = saved(
+        once.join(unique, once.node == unique.owner, "left")
+        .select("row", F.coalesce("n_unique", F.lit(0)).alias("n_unique"), "n").where(MAY_DIFFER * F.col("n_unique") <= F.col("n"))
     )
-    return _group_links(sets)
+    return _group_links(saved(sets.join(broadcast_if_small(chosen.drop("n")), "row").select("node", "n_unique", "n", "grams")))
+
+
+def _similar(overlap: Column, size: Column, other: Column) -> Column:
+    return OVERLAP_FACTOR * overlap.cast("long") >= SIZE_FACTOR * (size.cast("long") + other)
 
 
 def _group_links(sets: DataFrame) -> DataFrame:
@@ -211,24 +218,64 @@ def _group_links(sets: DataFrame) -> DataFrame:
         "node", "n", (F.col("n_unique") / F.col("n")).alias("rarity"),
         F.explode(F.slice("grams", F.lit(1), F.floor(F.col("n") / MAY_DIFFER).cast("int") + 1)).alias("gram"),
     )
-    typical = (
+    typical = saved(
         leading.groupBy("gram").agg(F.min(F.struct("rarity", "node")).alias("typical"), F.count("*").alias("rows"))
-        .where("rows > 1").select("gram", F.col("typical.node").alias("meeting"))
+        .where("rows > 1").select("gram", F.col("typical.node").alias("meeting"), F.col("typical.rarity").alias("place"))
     )
-    visits = saved(salted_join(leading.select("gram", "node", "n"), typical, ["gram"]).select("meeting", "node", "n").distinct())
-    large = (
-        visits.groupBy("meeting")
-        .agg(F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n") / BLOCK_GRAMS)).alias("blocks"))
-        .where("blocks > 1")
+    named, leading = broadcast_if_small(typical), leading.select("gram", "node", "n")
+    # Beyond a broadcast, common n-grams are dealt over several tasks.
+    visits = leading.join(named, "gram") if named is not typical else salted_join(leading, typical, ["gram"])
+    visits = saved(visits.select("meeting", "place", "node", "n").distinct())
+    direct = _direct_links(sets, visits)
+    return direct.unionByName(_meeting_links(sets, _unsettled(visits, direct)))
+
+
+def _direct_links(sets: DataFrame, visits: DataFrame) -> DataFrame:
+    """Link every set to the most typical of the documents that it meets under, if they are similar."""
+    first = visits.groupBy("node").agg(F.min(F.struct("place", "meeting")).alias("first")).select("node", F.col("first.meeting").alias("meeting"))
+    guests = sets.join(broadcast_if_small(saved(first.where("node <> meeting"))), "node").select("node", "n", "grams", "meeting")
+    hosts = sets.select(F.col("node").alias("meeting"), F.col("n").alias("host_n"), F.col("grams").alias("host"))
+    overlap = F.size(F.array_intersect("grams", "host"))
+    return saved(guests.join(hosts, "meeting").where(_similar(overlap, F.col("n"), F.col("host_n"))).select(F.col("node").alias("a"), F.col("meeting").alias("b")))
+
+
+def _unsettled(visits: DataFrame, links: DataFrame) -> DataFrame:
+    """The visits of groups whose members are not all connected yet.
+
+    ``linked`` marks the members of each group's largest component, which need not meet each other.
+    """
+    components = broadcast_if_small(connected_components(links))
+    placed = saved(visits.join(components, "node", "left").select("meeting", "node", "n", F.coalesce("component", "node").alias("component")))
+    largest = (
+        placed.groupBy("meeting", "component").agg(F.count("*").alias("rows"))
+        .groupBy("meeting").agg(F.max(F.struct("rows", "component")).alias("largest"), F.count("*").alias("components"))
+        .where("components > 1").select("meeting", F.col("largest.component").alias("main"))
     )
-    blocks = F.coalesce("blocks", F.lit(1))
+    return saved(placed.join(broadcast_if_small(saved(largest)), "meeting").select("meeting", "node", "n", (F.col("component") == F.col("main")).alias("linked")))
+
+
+def _meeting_links(sets: DataFrame, visits: DataFrame) -> DataFrame:
+    """Multiply the members of every group, a pair of blocks at a time, and return spanning links."""
+
+    def blocks(which: Column) -> Column:
+        rows, grams = F.count_if(which), F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0))
+        return F.ceil(F.greatest(rows / BLOCK_ROWS, grams / BLOCK_GRAMS))
+
+    parts = saved(visits.groupBy("meeting").agg(
+        blocks(F.lit(True)).alias("every"), blocks(~F.col("linked")).alias("open"), blocks(F.col("linked")).alias("closed")
+    ))
+    # Blocks of linked members come after the others, and meet only those. A small group is one block.
+    number = F.xxhash64("node")
+    own = F.when(F.col("linked"), F.col("open") + F.pmod(number, F.col("closed"))).otherwise(F.pmod(number, F.col("open")))
+    last = F.when(F.col("linked"), F.col("open")).otherwise(F.col("open") + F.col("closed")) - 1
+    alone = F.col("every") <= 1
     placed = (
-        visits.join(broadcast_if_small(saved(large)), "meeting", "left")
-        .withColumn("own", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        visits.join(broadcast_if_small(parts), "meeting")
+        .withColumns({"own": F.when(alone, F.lit(0)).otherwise(own), "last": F.when(alone, F.lit(0)).otherwise(last)})
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("last").cast("long"))))
         .select("meeting", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node")
     )
     return (
-        placed.join(sets.select("node", "grams"), "node")
+        sets.select("node", "grams").join(broadcast_if_small(saved(placed)), "node")
         .groupBy("meeting", "low", "high").applyInArrow(_block_links, "a long, b long")
     )
