@@ -136,11 +136,11 @@ DOORS_MATCH = "two"
 BODY_MATCH = "sedan"
 
 
-def encode_car_specs(raw: DataFrame) -> DataFrame:
+def encode_car_specs(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Encode de-duplicated car specifications; adds ``reason`` and ``bad_value`` for failures.
 
     doors is 1.0 for exactly ``two`` and body 1.0 for exactly ``sedan``, 2.0 for any other non-null
-    cell. horsepower, peak_rpm and city_mpg must parse; ``?`` does not.
+    cell. horsepower, peak_rpm and city_mpg must parse; ``?`` does not. Columns of ``keep`` follow unchanged.
     """
     checks = [
         ("doors", F.col("doors").isNotNull(), F.col("doors")),
@@ -155,8 +155,8 @@ def encode_car_specs(raw: DataFrame) -> DataFrame:
         checks.append((name, ok, F.col(name)))
         values.append(F.when(ok, trim_ascii(name).try_cast("double")).alias(name))
     reason, bad_value = _first_failure(checks)
-    deduped = dedup_by_key(raw.select("spec_id", *CAR_ENCODED_COLUMNS), ["spec_id"])
-    return deduped.select("spec_id", *values, reason.alias("reason"), bad_value.alias("bad_value"))
+    deduped = dedup_by_key(raw.select("spec_id", *CAR_ENCODED_COLUMNS, *keep), ["spec_id"])
+    return deduped.select("spec_id", *values, reason.alias("reason"), bad_value.alias("bad_value"), *keep)
 
 
 def encode_doors_body(raw: DataFrame) -> DataFrame:

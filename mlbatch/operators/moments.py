@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mlbatch.operators.ridge import NormalEquations, RidgeModel, solve_ridge
@@ -85,6 +85,9 @@ class LinearFit:
     slopes: np.ndarray
     intercept: float
 
+    def prediction(self) -> Column:
+        return sum((F.lit(float(s)) * F.col(f) for f, s in zip(self.features, self.slopes)), F.lit(float(self.intercept)))
+
     def errors(self, rows: Moments, label: str) -> tuple[float, float]:
         """Mean residual and mean squared residual over the rows that the moments describe."""
         rows = rows.of([label, *self.features])

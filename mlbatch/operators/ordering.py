@@ -8,7 +8,7 @@ Spark driver, and small and large tables take the same path.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mlbatch.session import checkpoint_root
@@ -57,3 +57,23 @@ def with_row_number(df: DataFrame, key: str) -> DataFrame:
         .withColumn("row_id", F.col("_offset") + F.col("_place") + 1)
         .drop("_range", "_place", "_offset")
     )
+
+
+def kth_smallest_by_group(df: DataFrame, group: str, value: str, k: Column) -> DataFrame:
+    """The ``k``-th smallest ``value`` of every group, from 1: columns ``group`` and ``value``.
+
+    ``k`` is an expression of ``n_rows``, the group's number of rows; groups with fewer rows than it asks
+    for do not appear, nor do null groups. All groups are sorted together, so a large one spreads over many tasks.
+    """
+    place = F.struct(F.col(group).alias("group"), F.col(value).alias("value"))
+    ranged = in_key_ranges(df.groupBy(place.alias("place")).agg(F.count("*").alias("n")), "place").select("place.*", "n", "_range", "_place")
+    groups = Window.partitionBy("group")
+    parts = ranged.groupBy("group", "_range").agg(F.sum("n").alias("_n")).select(
+        "group", "_range", (F.sum("_n").over(groups.orderBy("_range")) - F.col("_n")).alias("_before"), F.sum("_n").over(groups).alias("n_rows")
+    )
+    upto = F.col("_before") + F.sum("n").over(Window.partitionBy("_range", "group").orderBy("_place"))
+    return (
+        ranged.join(parts, ["group", "_range"]).withColumn("_upto", upto)
+        .where((F.col("_upto") >= k) & (F.col("_upto") - F.col("n") < k))
+        .select(F.col("group").alias(group), F.col("value").alias(value))
+    )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mlbatch.functions.cells import parse_double
 from mlbatch.operators.cleaning import (
     CAR_ENCODED_COLUMNS,
     dedup_by_key,
@@ -26,7 +27,9 @@ from mlbatch.operators.clustering import (
     fit_kmeans,
     fit_kmeans_many,
     nearest_centre,
+    silhouettes,
 )
+from mlbatch.operators.neighbours import neighbour_medians
 from mlbatch.operators.ordering import with_row_number
 from mlbatch.operators.stats import fit_scaler
 from mlbatch.plans.sql_cells import sql_parses, sql_value
@@ -40,6 +43,9 @@ MAX_ITER = 20
 COST_KS = tuple(range(2, 9))
 STABILITY_SEEDS = tuple(range(1, 6))
 
+# How far two cars with equal doors and body may differ and still be comparable.
+COMPARABLE_WITHIN = {"horsepower": 10.0, "peak_rpm": 200.0, "city_mpg": 2.0}
+
 
 def encoded_or_failed(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_car_specs(read_car_specs(spark, data_dir))
@@ -183,6 +189,36 @@ def cluster_seed_stability(spark: SparkSession, data_dir: str, seeds=STABILITY_S
     return spark.createDataFrame(rows, "seed_a int, seed_b int, n_together long, n_apart long, rand_index double")
 
 
+def car_segment_count(spark: SparkSession, data_dir: str, ks=COST_KS) -> DataFrame:
+    """How well each number of segments sets the cars apart: ``k``, ``n_clusters``, ``silhouette``, ``is_best``.
+
+    Every car's segment under each k is stored as well.
+    """
+    scaled, _ = _scaled(spark, data_dir)
+    fits = fit_kmeans_many(scaled, FEATURES, ks, seed=SEED, max_iter=MAX_ITER, key="spec_id")
+    segments = [F.struct(F.lit(k).alias("k"), nearest_centre(FEATURES, centres)["cluster"].alias("cluster")) for k, centres in fits.items()]
+    assigned = scaled.select("spec_id", F.inline(F.array(*segments)))
+    store_result(assigned, data_dir, "car_specs", "car_segments_by_k", ["spec_id", "k"])
+    scores = silhouettes(scaled, FEATURES, fits)
+    _, best = min(((-score, k) for k, (_, score) in scores.items() if score is not None), default=(None, None))
+    rows = [(k, n, score, k == best) for k, (n, score) in scores.items()]
+    return spark.createDataFrame(rows, "k int, n_clusters int, silhouette double, is_best boolean")
+
+
+def car_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each car's price next to the median price of comparable cars.
+
+    Comparable cars have equal doors and body and are close in horsepower, peak rpm and city mpg
+    (``COMPARABLE_WITHIN``). The ratio is null without such cars or with a median of 0.
+    """
+    encoded = encode_car_specs(read_car_specs(spark, data_dir), keep=["price"]).where("reason IS NULL")
+    priced = encoded.withColumn("price", parse_double("price")).where("price IS NOT NULL").select("spec_id", "price", *FEATURES)
+    return neighbour_medians(priced, "price", ["doors", "body"], COMPARABLE_WITHIN).select(
+        "spec_id", "price", F.col("n_neighbours").alias("n_comparable"), F.col("median_value").alias("median_price"),
+        F.try_divide("price", "median_value").alias("price_ratio"),
+    )
+
+
 def run_clustering_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Encode, scale, fit and report; write encoded/, quarantine/, assignments/, centres/, report/."""
     out = out_dir.rstrip("/")
@@ -283,3 +319,17 @@ FROM d
 SIZES_OF_FIRST_FOUR_SQL = f"SELECT cluster, count(*) AS n_rows FROM ({NEAREST_OF_FIRST_FOUR_SQL}) a GROUP BY cluster"
 
 COST_OF_FIRST_FOUR_SQL = f"SELECT sum(sq_distance) AS wssse FROM ({NEAREST_OF_FIRST_FOUR_SQL}) a"
+
+COMPARABLE_CAR_PRICES_SQL = f"""
+WITH priced AS (
+  SELECT e.*, {sql_value("d.price")} AS price
+  FROM ({ENCODED_CAR_SPECS_SQL}) e JOIN ({_DEDUP}) d ON e.spec_id IS NOT DISTINCT FROM d.spec_id WHERE {sql_parses("d.price")}
+), compared AS (
+  SELECT a.spec_id, a.price, count(b.price) AS n_comparable, quantile_cont(b.price, 0.5) AS median_price
+  FROM priced a LEFT JOIN priced b
+    ON a.spec_id IS DISTINCT FROM b.spec_id AND a.doors = b.doors AND a.body = b.body AND abs(a.horsepower - b.horsepower) <= 10
+    AND abs(a.peak_rpm - b.peak_rpm) <= 200 AND abs(a.city_mpg - b.city_mpg) <= 2
+  GROUP BY a.spec_id, a.price
+)
+SELECT *, price / nullif(median_price, 0) AS price_ratio FROM compared
+"""

@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mlbatch.functions.cells import is_decimal_text, parse_double
+from mlbatch.functions.dates import utc_day
+from mlbatch.functions.hashing import unit_interval
 from mlbatch.operators.cleaning import dedup_by_key, type_fuel_records
 from mlbatch.operators.moments import Moments, group_moments, ridge_from_moments
+from mlbatch.operators.ordering import kth_smallest_by_group
 from mlbatch.operators.ridge import fit_scaled_ridge
 from mlbatch.operators.sampling import assign_folds
 from mlbatch.plans.fuel import FEATURES, LABEL, REG_PARAM, split_rows, typed_records
@@ -20,6 +23,9 @@ from mlbatch.sources.tables import read_fuel_records
 
 CANDIDATES = tuple(c for c in FUEL_NUMERIC_COLUMNS if c != LABEL)
 
+# Decides which train records fit the model and which measure its errors.
+CALIBRATION_SEED = 7
+
 
 def fuel_daily_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each UTC day of loading, the model of all earlier records tested on that day's.
@@ -28,8 +34,7 @@ def fuel_daily_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     than two records came earlier. One scan serves all days.
     """
     typed = type_fuel_records(read_fuel_records(spark, data_dir), keep=["loaded_at"]).where("reason IS NULL")
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86_400).cast("int"))
-    days = group_moments(typed.withColumn("day", day), [*FEATURES, LABEL], "day")
+    days = group_moments(typed.withColumn("day", utc_day("loaded_at")), [*FEATURES, LABEL], "day")
     earlier, rows = Moments.none([*FEATURES, LABEL]), []
     for date, new in sorted(days.items()):
         mean = square = None
@@ -73,3 +78,27 @@ def fuel_mpg_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     scaler, (model,) = fit_scaled_ridge(split_rows(typed_records(spark, data_dir)).where("is_train"), FEATURES, LABEL, (REG_PARAM,))
     estimates = scaler.transform(unknown, keep=["record_id"]).select("record_id", model.prediction().alias("predicted_mpg"))
     return store_result(estimates, data_dir, "fuel_records", "mpg_estimates", ["record_id"])
+
+
+def fuel_mpg_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A mileage range for every test record that should hold its true mileage nine times in ten.
+
+    Half of the train records fit the model. Its errors on the other half, by number of cylinders, say how
+    wide a range must be. Returns ``record_id``, ``label``, ``prediction``, ``low`` and ``high``; the range is
+    null for cylinder counts with too few records to tell.
+    """
+    split = split_rows(typed_records(spark, data_dir))
+    fits = unit_interval(CALIBRATION_SEED, "record_id") < 0.5
+    part = F.when(~F.col("is_train"), "test").when(fits, "fit").otherwise("calibration")
+    parted = split.select("record_id", "cylinders", LABEL, *FEATURES, part.alias("part"))
+    fitting = group_moments(parted.where("part = 'fit'"), [*FEATURES, LABEL], "part").get("fit")
+    prediction = F.lit(None).cast("double")
+    if fitting and fitting.n >= 2:
+        prediction = ridge_from_moments(fitting, FEATURES, LABEL, REG_PARAM).prediction()
+    scored = parted.select("record_id", "cylinders", "part", F.col(LABEL).alias("label"), prediction.alias("prediction"))
+    errors = scored.where("part = 'calibration' AND prediction IS NOT NULL").select("cylinders", F.abs(F.col("label") - F.col("prediction")).alias("margin"))
+    margins = kth_smallest_by_group(errors, "cylinders", "margin", F.ceil((F.col("n_rows") + 1) * 9 / 10))
+    return scored.where("part = 'test'").join(margins, "cylinders", "left").select(
+        "record_id", "label", "prediction",
+        (F.col("prediction") - F.col("margin")).alias("low"), (F.col("prediction") + F.col("margin")).alias("high"),
+    )

@@ -107,16 +107,17 @@ def sentiment_label(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- splits and folds
 
 
-def _split(spark: SparkSession, data_dir: str) -> DataFrame:
+def posts_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled posts with their texts and ``is_train``."""
     return split_by_key(labeled_posts(spark, data_dir), "post_id", TRAIN_FRACTION, SPLIT_SEED)
 
 
 def posts_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _split(spark, data_dir).select("post_id", "label", "is_train")
+    return posts_split_rows(spark, data_dir).select("post_id", "label", "is_train")
 
 
 def _folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return assign_folds(_split(spark, data_dir).where("is_train"), "post_id", 2, FOLD_SEED)
+    return assign_folds(posts_split_rows(spark, data_dir).where("is_train"), "post_id", 2, FOLD_SEED)
 
 
 def posts_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +145,7 @@ def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_copy_leak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact texts held by both train and test rows, with the row count on each side."""
-    counts = _split(spark, data_dir).groupBy("post_text").agg(
+    counts = posts_split_rows(spark, data_dir).groupBy("post_text").agg(
         F.count_if("is_train").alias("n_train"), F.count_if(~F.col("is_train")).alias("n_test")
     )
     return counts.where((F.col("n_train") > 0) & (F.col("n_test") > 0))
@@ -208,7 +209,7 @@ def idf_per_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test posts' bucket counts weighted by IDF learned on the train posts only."""
-    tokens = tokenize(_split(spark, data_dir))
+    tokens = tokenize(posts_split_rows(spark, data_dir))
     train = tokens.where("is_train")
     idf = document_frequency(term_count_rows(train, "post_id", NUM_BUCKETS), _n_docs(train), NUM_BUCKETS)
     test_counts = term_count_rows(tokens.where(~F.col("is_train")), "post_id", NUM_BUCKETS)
@@ -219,7 +220,7 @@ def tfidf_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stand_in_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    test = _split(spark, data_dir).where(~F.col("is_train"))
+    test = posts_split_rows(spark, data_dir).where(~F.col("is_train"))
     score = F.char_length("post_text")
     return test.select(
         "post_id",
@@ -268,7 +269,8 @@ FROM posts GROUP BY author
 # ---------------------------------------------------------------- fitted models
 
 
-def _model_key(spark: SparkSession, data_dir: str, *parts) -> str:
+def results_path(spark: SparkSession, data_dir: str, *parts) -> str:
+    """A stable folder for models and results that ``parts`` and this state of the posts decide."""
     fingerprint = input_fingerprint(spark, table_path(data_dir, "posts"))
     tag = hashlib.sha1(repr((RESULTS_VERSION, fingerprint, TRAIN_FRACTION, SPLIT_SEED, FOLD_SEED, FOREST_SEED, spark.conf.get("spark.sql.shuffle.partitions"), parts)).encode()).hexdigest()[:16]
     return work_path(spark, "posts", tag)
@@ -287,10 +289,10 @@ def _saved_model(spark: SparkSession, root: str) -> str | None:
 
 def _fit_or_load(spark: SparkSession, data_dir: str, params: ForestParams) -> PipelineModel:
     """Fit the text model on the train rows, or load the copy an earlier run saved."""
-    root = _model_key(spark, data_dir, "model", params)
+    root = results_path(spark, data_dir, "model", params)
     if _saved_model(spark, root) is None:
         name = uuid.uuid4().hex
-        train = _split(spark, data_dir).where("is_train")
+        train = posts_split_rows(spark, data_dir).where("is_train")
         fit_text_model(train, params, "post_id").save(f"{root}/models/{name}")
         spark.range(1).write.parquet(f"{root}/complete/{name}")
     return PipelineModel.load(_saved_model(spark, root))
@@ -299,7 +301,7 @@ def _fit_or_load(spark: SparkSession, data_dir: str, params: ForestParams) -> Pi
 def saved_text_model_path(spark: SparkSession, data_dir: str) -> str:
     """Where the 1000-bucket, 50-tree, depth-10 model of the train rows is saved."""
     _fit_or_load(spark, data_dir, FOREST)
-    return _saved_model(spark, _model_key(spark, data_dir, "model", FOREST))
+    return _saved_model(spark, results_path(spark, data_dir, "model", FOREST))
 
 
 def fitted_text_model(spark: SparkSession, data_dir: str) -> PipelineModel:
@@ -309,7 +311,7 @@ def fitted_text_model(spark: SparkSession, data_dir: str) -> PipelineModel:
 
 def train_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled posts that models are fitted on."""
-    return _split(spark, data_dir).where("is_train")
+    return posts_split_rows(spark, data_dir).where("is_train")
 
 
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,14 +323,14 @@ def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Votes, probability and prediction for each test post."""
     model = _fit_or_load(spark, data_dir, FOREST)
-    test = _split(spark, data_dir).where(~F.col("is_train"))
+    test = posts_split_rows(spark, data_dir).where(~F.col("is_train"))
     return model.transform(test).select("post_id", "label", *score_columns(FOREST.num_trees))
 
 
 def text_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted unit applied unchanged to the test posts."""
     model = _fit_or_load(spark, data_dir, FOREST)
-    test = _split(spark, data_dir).where(~F.col("is_train"))
+    test = posts_split_rows(spark, data_dir).where(~F.col("is_train"))
     scored = model.transform(test).select("post_id", "label", *score_columns(FOREST.num_trees))
     return scored.select(
         "post_id", "label", "prob_1", F.when(F.col("prob_1") > 0.5, 1.0).otherwise(0.0).alias("prediction")
@@ -341,7 +343,7 @@ def text_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     folds = tokenize(_folds(spark, data_dir))
     combos = grid(GRID_BUCKETS, GRID_TREES, GRID_DEPTHS)
-    results = _model_key(spark, data_dir, "grid", tuple(combos)) + "/fold_scores"
+    results = results_path(spark, data_dir, "grid", tuple(combos)) + "/fold_scores"
     return cross_validate(spark, folds, combos, "post_id", results_dir=results, parallelism=CV_PARALLELISM)
 
 
@@ -368,7 +370,7 @@ def _best(spark: SparkSession, data_dir: str) -> tuple[ForestParams, PipelineMod
 def best_model_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of the selected model's predictions for the test posts."""
     params, model = _best(spark, data_dir)
-    test = _split(spark, data_dir).where(~F.col("is_train"))
+    test = posts_split_rows(spark, data_dir).where(~F.col("is_train"))
     scored = model.transform(test)
     cols = score_columns(params.num_trees)
     predicted = scored.select("post_id", "label", *cols).select(
@@ -483,7 +485,7 @@ def _floor_half_up(accuracy: float) -> float:
 def post_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment job with its tables under a fresh folder of the checkpoint location."""
     combos = grid(GRID_BUCKETS, GRID_TREES, GRID_DEPTHS)
-    shared = _model_key(spark, data_dir, "grid", tuple(combos)) + "/fold_scores"
+    shared = results_path(spark, data_dir, "grid", tuple(combos)) + "/fold_scores"
     return run_sentiment_job(spark, data_dir, scratch_path(spark, "post_sentiment_job"), fold_scores_dir=shared)
 
 

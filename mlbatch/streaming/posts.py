@@ -6,6 +6,7 @@
 * ``run_hourly_counts``: posts per posting hour, with late first arrivals counted apart.
 * ``run_dedup``: each post version passed on once.
 * ``run_daily_tokens``: per-day document frequencies of tokens in current labelled posts.
+* ``run_tag_alerts``: days on which a tag's posts are more negative than in the week before.
 
 Each takes a streaming DataFrame of posts, an output folder and a checkpoint folder. Running
 again with the same checkpoint resumes where the last run stopped, without loss or duplicates.
@@ -18,10 +19,11 @@ from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Tokenizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mlbatch.functions.dates import utc_day
 from mlbatch.functions.encode import label_contains
 from mlbatch.operators.cleaning import label_posts
 from mlbatch.operators.forest import score_columns
@@ -258,3 +260,59 @@ def run_daily_tokens(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
 
 def current_daily_tokens(spark: SparkSession, out_dir: str) -> DataFrame:
     return running_counts(spark, f"{out_dir}/counts", DAY_COUNT_SCHEMA).withColumnRenamed("n", "n_docs")
+
+
+TAG_COUNT_SCHEMA = count_schema(
+    T.StructField("tag", T.StringType()), T.StructField("day", T.DateType()), T.StructField("negative", T.BooleanType())
+)
+TAG_DAY_SCHEMA = T.StructType(
+    [T.StructField("tag", T.StringType()), T.StructField("day", T.DateType())]
+    + [T.StructField(c, T.LongType()) for c in ("n_posts", "n_negative", "n_posts_before", "n_negative_before")]
+    + [T.StructField("z", T.DoubleType()), T.StructField("is_alert", T.BooleanType())]
+)
+DAYS_BEFORE, ALERT_FROM = 7, 3.0
+
+
+def compare_tag_days(counts: DataFrame) -> DataFrame:
+    """Each tag's day next to the seven days before, from counts by ``tag``, ``day`` and ``negative``.
+
+    ``z`` says by how many standard deviations the share of negative posts has risen; it is null when there
+    is nothing to compare, or when all posts of both periods are alike.
+    """
+    days = counts.groupBy("tag", "day").agg(
+        F.sum("n").alias("n_posts"), F.coalesce(F.sum(F.when(F.col("negative"), F.col("n"))), F.lit(0)).alias("n_negative")
+    )
+    before = Window.partitionBy("tag").orderBy(F.unix_date("day")).rangeBetween(-DAYS_BEFORE, -1)
+    days = days.select("*", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("n_posts", "n_negative")))
+    n, m, negative = F.col("n_posts"), F.col("n_posts_before"), F.col("n_negative") + F.col("n_negative_before")
+    share = negative / (n + m)
+    z = (F.col("n_negative") / n - F.col("n_negative_before") / m) / F.sqrt(share * (1 - share) * (1 / n + 1 / m))
+    days = days.withColumn("z", F.when((n > 0) & (m > 0) & (negative > 0) & (negative < n + m), z))
+    return days.withColumn("is_alert", F.coalesce(F.round("z", 6) >= ALERT_FROM, F.lit(False))).select(*TAG_DAY_SCHEMA.names)
+
+
+def run_tag_alerts(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Keep, per tag and UTC day, the negative posts and whether their share is well above the week before.
+
+    After each batch only the tags that it changed are compared again, so edits and late posts also correct
+    the alerts of earlier and later days.
+    """
+    spark = stream.sparkSession
+    rows = stream.select("post_id", "version", "sentiment", "post_text", utc_day("posted_at").alias("day"))
+    rows = label_posts(rows).select("post_id", "version", "day", "label", F.when(F.col("reason").isNull(), F.col("post_text")).alias("text"))
+
+    def tags(posts: DataFrame) -> DataFrame:
+        tokenized = Tokenizer(inputCol="text", outputCol="tokens").transform(posts.where(F.col("text").isNotNull()))
+        tag = F.explode(F.array_distinct(F.filter("tokens", lambda t: t.startswith("#") & (F.length(t) > 1))))
+        return tokenized.select(tag.alias("tag"), "day", (F.col("label") == 0.0).alias("negative"))
+
+    def update_alerts(batch: DataFrame, batch_id: int) -> None:
+        counts = read_keyed(spark, f"{out_dir}/counts", TAG_COUNT_SCHEMA)
+        changed = counts.where(F.col("batch") == batch_id).select("tag").distinct()
+        upsert(compare_tag_days(counts.join(changed, "tag", "left_semi")), f"{out_dir}/days", ["tag", "day"], gone="n_posts = 0")
+
+    _run_counts(rows, "version", tags, out_dir, checkpoint, update_alerts)
+
+
+def current_tag_days(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_keyed(spark, f"{out_dir}/days", TAG_DAY_SCHEMA)

@@ -68,6 +68,12 @@ def posts_stream_daily_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return post_streams.current_daily_tokens(spark, out)
 
 
+def tag_sentiment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ck = _folders(spark, "tag_sentiment_alerts")
+    post_streams.run_tag_alerts(_posts_stream(spark, data_dir), out, ck)
+    return post_streams.current_tag_days(spark, out)
+
+
 def fuel_stream_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = _folders(spark, "fuel_stream_validation")
     stream = fuel_streams.fuel_stream(spark, table_path(data_dir, "fuel_records"))
@@ -108,6 +114,32 @@ WITH latest AS (
 SELECT day, token, count(*) AS n_docs FROM toks GROUP BY day, token
 """
 
+TAG_SENTIMENT_DAYS_SQL = f"""
+WITH latest AS (
+  SELECT post_id, posted_at FROM posts
+  QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY version DESC) = 1
+), tags AS (
+  SELECT t.post_id, CAST(l.posted_at AS DATE) AS day, unnest(list_distinct(t.tokens)) AS tag
+  FROM ({POST_TOKENS_SQL}) t JOIN latest l ON t.post_id IS NOT DISTINCT FROM l.post_id
+), days AS (
+  SELECT tag, day, count(*) AS n, count(*) FILTER (WHERE label = 0) AS neg
+  FROM tags JOIN ({LABELED_POSTS_SQL}) p ON tags.post_id IS NOT DISTINCT FROM p.post_id
+  WHERE tag LIKE '#_%' GROUP BY tag, day
+), both_periods AS (
+  SELECT *, coalesce(sum(n) OVER w, 0) AS m, coalesce(sum(neg) OVER w, 0) AS neg_before FROM days
+  WINDOW w AS (PARTITION BY tag ORDER BY day RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)
+), shares AS (
+  SELECT *, (neg + neg_before) / (n + m)::DOUBLE AS r FROM both_periods
+), scored AS (
+  SELECT *, CASE WHEN m > 0 AND r > 0 AND r < 1
+                 THEN (neg / n::DOUBLE - neg_before / m::DOUBLE) / sqrt(r * (1 - r) * (1 / n::DOUBLE + 1 / m::DOUBLE)) END AS z
+  FROM shares
+)
+SELECT tag, day, n AS n_posts, neg AS n_negative, m::BIGINT AS n_posts_before, neg_before::BIGINT AS n_negative_before,
+       z, coalesce(round(z, 6) >= 3, false) AS is_alert
+FROM scored
+"""
+
 FUEL_STREAM_TOTALS_SQL = f"""
 SELECT (SELECT count(*) FROM fuel_records) AS n_rows_read,
        (SELECT count(DISTINCT record_id) FROM fuel_records) AS n_records,

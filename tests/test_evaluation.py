@@ -10,13 +10,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from mlbatch.functions.hashing import unit_interval
 from mlbatch.operators.cleaning import type_fuel_records
-from mlbatch.operators.clustering import assignment_agreement
+from mlbatch.operators.clustering import assignment_agreement, silhouettes
 from mlbatch.operators.metrics import roc_auc_by_group
 from mlbatch.operators.moments import Moments, group_moments, ridge_from_moments
 from mlbatch.operators.sampling import assign_folds
 from mlbatch.operators.text import token_buckets, tokenize
-from mlbatch.plans import cars, fuel, fuel_evaluation, posts, sentiment_evaluation
+from mlbatch.plans import cars, fuel, fuel_evaluation, posts, sentiment_evaluation, sentiment_refresh
 from mlbatch.sources.tables import read_fuel_records
 
 FEATURES = ["displacement", "weight", "acceleration"]
@@ -122,3 +123,89 @@ def test_bucket_importance_names_frequent_tokens(spark, sf0001):
     for bucket, row in found.items():
         assert [t.encode() for t in row.top_tokens] == [t for _, t in sorted(buckets.get(bucket, []))[:5]]
         assert row.importance == 0 or row.top_tokens
+
+
+def test_ranges_come_from_errors_on_other_records(spark, sf0001):
+    found = {r.record_id: r for r in fuel_evaluation.fuel_mpg_intervals(spark, sf0001).collect()}
+    split = fuel.split_rows(fuel.typed_records(spark, sf0001)).withColumn("fits", unit_interval(7, "record_id") < 0.5).toPandas()
+    train, test = split[split["is_train"]], split[~split["is_train"]]
+    fitting, others = (train[train["fits"] == side] for side in (True, False))
+    values = [*FEATURES, "mpg"]
+    errors = np.abs(ridge_errors(fitting[values].to_numpy(), others[values].to_numpy()))
+    residuals = dict(zip(test["record_id"], ridge_errors(fitting[values].to_numpy(), test[values].to_numpy())))
+    assert set(found) == set(residuals)
+    for record, cylinders, mpg in test[["record_id", "cylinders", "mpg"]].itertuples(index=False):
+        row, margins = found[record], np.sort(errors[(others["cylinders"] == cylinders).to_numpy()])
+        k = -(-9 * (len(margins) + 1) // 10)
+        assert row.label == mpg and row.prediction == pytest.approx(mpg - residuals[record])
+        if k > len(margins):
+            assert row.low is None and row.high is None
+        else:
+            assert (row.low, row.high) == pytest.approx((row.prediction - margins[k - 1], row.prediction + margins[k - 1]))
+
+
+def test_silhouettes_equal_comparing_points(spark):
+    rng = random.Random(3)
+    points = [(rng.choice([0.0, 1.0, 5.0]) + rng.random(), rng.random()) for _ in range(40)] + [(50.0, 50.0)] + [(0.5, 0.5)] * 3
+    fits = {1: [(0.0, 0.0)], 3: [(0.0, 0.0), (5.0, 0.5), (50.0, 50.0)], 4: [(0.0, 0.0), (1.5, 0.5), (5.0, 0.5), (900.0, 0.0)]}
+    found = silhouettes(spark.createDataFrame(points, "x double, y double"), ["x", "y"], fits)
+    assert found[1] == (1, None)
+    for k in (3, 4):
+        groups = {}
+        for p in points:
+            groups.setdefault(min(range(k), key=lambda j: math.dist(p, fits[k][j])), []).append(p)
+        scores = []
+        for name, group in groups.items():
+            for p in group:
+                if len(group) == 1:
+                    scores.append(0.0)
+                    continue
+                a = sum(math.dist(p, q) ** 2 for q in group) / (len(group) - 1)
+                b = min(sum(math.dist(p, q) ** 2 for q in other) / len(other) for n, other in groups.items() if n != name)
+                scores.append((b - a) / max(a, b))
+        assert found[k] == (len(groups), pytest.approx(sum(scores) / len(scores)))
+
+
+def test_best_number_of_segments_is_marked_once(spark, sf0001):
+    found = cars.car_segment_count(spark, sf0001).collect()
+    assert [r.k for r in found] == list(range(2, 9)) and [r.is_best for r in found].count(True) == 1
+    assert max(found, key=lambda r: r.silhouette).is_best
+
+
+def test_languages_and_days_hold_all_scored_posts(spark, sf0001):
+    tested = posts.best_model_test_predictions(spark, sf0001).selectExpr("count(*) AS n", "avg(double(label = prediction)) AS accuracy").first()
+    languages = sentiment_evaluation.sentiment_by_language(spark, sf0001).collect()
+    assert sum(r.n_posts for r in languages) == tested.n
+    assert sum(r.n_posts * r.accuracy for r in languages) / tested.n == pytest.approx(tested.accuracy)
+    days = sentiment_evaluation.sentiment_daily_trend(spark, sf0001).collect()
+    assert sum(r.n_posts for r in days) == posts.posts_batch_scoring(spark, sf0001).count()
+    assert sum(r.n_labelled for r in days) == posts.labeled_posts(spark, sf0001).count()
+
+
+def test_suspect_labels_follow_from_the_scores(spark, sf0001):
+    found = sentiment_evaluation.sentiment_label_review(spark, sf0001).toPandas()
+    usual = found.groupby("label")["prob_1"].mean()
+    expected = np.where(found["label"] == 0, found["prob_1"] > usual[1.0], found["prob_1"] < usual[0.0])
+    assert len(found) == posts.labeled_posts(spark, sf0001).count() and 0 < expected.sum() and (found["is_suspect"] == expected).all()
+    texts = posts.labeled_posts(spark, sf0001).toPandas().merge(found, on="post_id")
+    assert texts.groupby("post_text")["prob_1"].nunique().max() == 1
+
+
+def test_learning_curve_ends_at_the_whole_model(spark, sf0001):
+    found = sorted(sentiment_evaluation.sentiment_learning_curve(spark, sf0001).collect())
+    split = posts.posts_split(spark, sf0001)
+    assert [r.n_fit for r in found] == sorted(r.n_fit for r in found) and len(found) == 5
+    assert found[-1].n_fit == split.where("is_train").count() and {r.n_test for r in found} == {split.where("NOT is_train").count()}
+    whole = posts.text_model_fit(spark, sf0001).selectExpr("avg(double(label = prediction)) AS accuracy").first()
+    assert found[-1].accuracy == pytest.approx(whole.accuracy)
+
+
+def test_weekly_refresh_goes_on_where_it_stopped(spark, sf0001, tmp_out):
+    dated = sentiment_evaluation.dated_posts(spark, sf0001).where("week_start < '2026-03-23'").cache()
+    some = sorted(sentiment_refresh.refresh_weekly(dated.where("week_start < '2026-03-16'"), tmp_out).collect())
+    before = sentiment_refresh.model_in_use(spark, tmp_out)
+    found = sorted(sentiment_refresh.refresh_weekly(dated, tmp_out).collect())
+    assert found[: len(some)] == some and len(found) > len(some) > 0 and found[0].promoted and found[0].current_auc is None
+    assert all(r.promoted == (r.candidate_auc > r.current_auc) for r in found[1:])
+    assert (sentiment_refresh.model_in_use(spark, tmp_out) == before) == (not any(r.promoted for r in found[len(some) :]))
+    dated.unpersist()

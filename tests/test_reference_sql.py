@@ -44,6 +44,8 @@ CASES = [
     (cars.kmeans_assign, cars.NEAREST_OF_FIRST_FOUR_SQL),
     (cars.cluster_sizes, cars.SIZES_OF_FIRST_FOUR_SQL),
     (cars.kmeans_wssse, cars.COST_OF_FIRST_FOUR_SQL),
+    (cars.car_price_check, cars.COMPARABLE_CAR_PRICES_SQL),
+    (streams.tag_sentiment_alerts, streams.TAG_SENTIMENT_DAYS_SQL),
     (posts.posts_latest_version, posts.LATEST_POST_VERSIONS_SQL),
     (posts.posts_labeled, posts.LABELED_POSTS_SQL),
     (posts.posts_quarantine, posts.QUARANTINED_POSTS_SQL),
