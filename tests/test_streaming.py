@@ -140,3 +140,23 @@ def test_empty_run_leaves_schemas_alone(spark, tmp_out):
     before = post_streams.LABEL_COUNT_SCHEMA.simpleString()
     assert post_streams.current_label_counts(spark, f"{tmp_out}/none").count() == 0
     assert post_streams.LABEL_COUNT_SCHEMA.simpleString() == before
+
+
+def test_tag_alerts_follow_edits_and_late_posts(spark, tmp_out):
+    """Made-up posts: a tag turns sour on its second day; then edits take its bad posts back, one of them moving to another tag."""
+    day = 24 * 60
+    good = [_post(i, 1, "1", "nice #Trip #trip #", 0, 1) for i in range(20)]
+    bad = [_post(100 + i, 1, "0", "awful #TRIP", day, day + 1) for i in range(10)]
+    edits = [_post(100 + i, 2, "1", "fine #trip" if i else "fine #other", day, day + 9) for i in range(10)]
+    late = [_post(200, 1, "0", "late #trip", 0, 2 * day)]
+
+    def days(rows):
+        spark.createDataFrame(rows, POSTS_SCHEMA).coalesce(1).write.parquet(f"{tmp_out}/src/{rows[0][0]}-{rows[0][5]}")
+        post_streams.run_tag_alerts(_stream(spark, f"{tmp_out}/src", POSTS_SCHEMA), f"{tmp_out}/out", f"{tmp_out}/ck")
+        found = post_streams.current_tag_days(spark, f"{tmp_out}/out").collect()
+        return {(r.tag, (r.day - T0.date()).days): (*r[2:6], r.z is None, r.is_alert) for r in found}
+
+    assert days(good) == {("#trip", 0): (20, 0, 0, 0, True, False)}
+    assert days(bad)["#trip", 1] == (10, 10, 20, 0, False, True)
+    assert days(edits) == {("#trip", 0): (20, 0, 0, 0, True, False), ("#trip", 1): (9, 0, 20, 0, True, False), ("#other", 1): (1, 0, 0, 0, True, False)}
+    assert days(late)["#trip", 1] == (9, 0, 21, 1, False, False)
