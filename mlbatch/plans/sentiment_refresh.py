@@ -13,7 +13,7 @@ from mlbatch.operators.forest import fit_text_model, score_columns
 from mlbatch.operators.metrics import roc_auc
 from mlbatch.plans.posts import FOREST, results_path
 from mlbatch.plans.sentiment_evaluation import dated_posts
-from mlbatch.session import list_dir, path_exists
+from mlbatch.session import list_dir, path_exists, scratch_path
 
 DECISION_SCHEMA = (
     "week_start date, n_fit long, n_eval long, candidate_auc double, current_auc double, promoted boolean, model string"
@@ -76,4 +76,7 @@ def refresh_weekly(posts: DataFrame, root: str) -> DataFrame:
 
 def sentiment_weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly decisions over all labelled posts: ``week_start``, sizes, both AUCs and ``promoted``."""
-    return refresh_weekly(dated_posts(spark, data_dir), results_path(spark, data_dir, "weekly refresh", FOREST))
+    # Stored once, as every week reads all posts before it.
+    path = scratch_path(spark, "dated-posts")
+    dated_posts(spark, data_dir).write.partitionBy("week_start").parquet(path)
+    return refresh_weekly(spark.read.parquet(path), results_path(spark, data_dir, "weekly refresh", FOREST))
