@@ -8,7 +8,8 @@ that can hold a similar pair:
    threshold with anything, so it leaves. That removes nearly all text and all documents that share
    only a common passage.
 3. Similar sets must share one of their first n-grams in a fixed order (as many as may differ, plus
-   one). Each such n-gram names the most typical document that holds it, and all documents that
+   one). The most widespread n-grams come last in that order, so that phrases which many different
+   documents use bring few of them together. Each of the first n-grams names the most typical document that holds it, and all documents that
    meet under one name form a group. Every document is first compared with the most typical one that
    it meets under. A group that these links connect is settled; in others, all pairs are compared but
    those inside the largest connected part. Large groups are cut into blocks, and each pair of blocks
@@ -41,6 +42,9 @@ OVERLAP_FACTOR, SIZE_FACTOR, MAY_DIFFER = 9, 4, 5
 # Share of all n-grams, by hash, over which the first count of unique ones runs.
 SCREENED_SHARE = 0.3
 
+# At most so many n-grams, each in at least so many sets, are put last.
+WIDESPREAD_GRAMS, WIDESPREAD_IN = 250_000, 8
+
 # Documents and n-grams of one block.
 BLOCK_ROWS, BLOCK_GRAMS = 1024, 1_000_000
 
@@ -108,6 +112,52 @@ def _unique_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def _gram_holders(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per node, the number of its n-grams that no other node has; and the n-grams that many nodes have.
+
+    Both come from one grouping of all n-grams.
+    """
+    grams = (
+        sets.select(F.explode("grams").alias("gram"), "node").groupBy("gram")
+        .agg(F.min("node").alias("node"), F.max("node").alias("last"), F.count("*").alias("holders"))
+    )
+    alone = F.col("node") == F.col("last")
+    found = saved(
+        grams.where(alone | (F.col("holders") >= WIDESPREAD_IN))
+        .select(alone.alias("alone"), F.when(alone, F.col("node")).otherwise(F.col("gram")).alias("key"), "holders")
+        .groupBy("alone", "key").agg(F.count("*").alias("n_unique"), F.max("holders").alias("holders"))
+    )
+    return found.where("alone").select(F.col("key").alias("owner"), "n_unique"), found.where("NOT alone").select(F.col("key").alias("gram"), "holders")
+
+
+def _most_widespread(grams: DataFrame) -> np.ndarray:
+    """The n-grams with the most holders, in ascending order: all from some power of two on, so that they are few enough."""
+    power = F.floor(F.log2("holders")).cast("int")
+    least, total = 63, 0
+    for row in sorted(grams.groupBy(power.alias("power")).count().collect(), reverse=True):
+        total += row["count"]
+        if total > WIDESPREAD_GRAMS:
+            break
+        least = row["power"]
+    return np.sort(grams.where(power >= least).select("gram").toArrow().column("gram").to_numpy())
+
+
+def _reordered(widespread: np.ndarray):
+    """Put the widespread n-grams of every set after its others, and keep both in ascending order."""
+
+    def reorder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = batch.column("grams")
+            grams, sizes = sets.flatten().to_numpy(), pc.list_value_length(sets).to_numpy()
+            late = np.isin(grams, widespread)
+            order = np.argsort(2 * np.repeat(np.arange(len(sizes)), sizes) + late, kind="stable")
+            offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
+            sets = pa.ListArray.from_arrays(offsets, pa.array(grams[order]))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], sets], batch.schema.names)
+
+    return reorder
+
+
 def _block_links(table: pa.Table) -> pa.Table:
     """Multiply the rows of one pair of blocks and link each row to the first of its component."""
     sizes = pc.list_value_length(table.column("grams")).to_numpy().astype(np.int64)
@@ -199,14 +249,16 @@ def _class_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
         .mapInArrow(_full_sets, "node long, grams array<long>")
         .select(F.monotonically_increasing_id().alias("row"), "node", F.size("grams").alias("n"), "grams")
     )
-    unique = _unique_counts(sets.select(F.explode("grams").alias("gram"), F.col("node").alias("owner")))
+    unique, widespread = _gram_holders(sets)
     # Several tasks may have read repeats of a row, of which one is enough. Only narrow rows are compared for that.
     once = sets.groupBy("node").agg(F.min("row").alias("row"), F.first("n").alias("n"))
     chosen = saved(
         once.join(unique, once.node == unique.owner, "left")
         .select("row", F.coalesce("n_unique", F.lit(0)).alias("n_unique"), "n").where(MAY_DIFFER * F.col("n_unique") <= F.col("n"))
     )
-    return _group_links(saved(sets.join(broadcast_if_small(chosen.drop("n")), "row").select("node", "n_unique", "n", "grams")))
+    sets = sets.join(broadcast_if_small(chosen.drop("n")), "row").select("node", "n_unique", "n", "grams")
+    ordered = sets.mapInArrow(_reordered(_most_widespread(widespread)), "node long, n_unique long, n int, grams array<long>")
+    return _group_links(saved(ordered))
 
 
 def _similar(overlap: Column, size: Column, other: Column) -> Column:

@@ -104,6 +104,23 @@ def test_repeats_of_a_row_are_compared_once(spark, monkeypatch):
     assert compared == [2]
 
 
+def test_a_common_passage_brings_no_texts_together(spark, monkeypatch):
+    """Made-up texts: twelve, each with a near copy, that all open with the same notice."""
+    met, link = [], ngram_join._meeting_links
+
+    def counted(sets, visits):
+        met.append(visits.count())
+        return link(sets, visits)
+
+    monkeypatch.setattr(ngram_join, "_meeting_links", counted)
+    notice = [f"notice{i}" for i in range(60)]
+    texts = [[*notice, *(f"{t}w{i}" for i in range(100))] for t in range(12)]
+    docs = [(t, " ".join(text), "s") for t, text in enumerate(texts)] + [(t + 100, " ".join([*text[:-1], "end"]), "s") for t, text in enumerate(texts)]
+    found = similar_documents(table(spark, docs)).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(i, i % 100) for i, _, _ in sorted(docs)]
+    assert met == [0]
+
+
 def test_operators_accept_empty_tables(spark):
     empty = table(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
