@@ -4,8 +4,10 @@ import collections
 import math
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,6 +115,18 @@ def test_collocations_equal_plain_python(spark, shards, most, monkeypatch):
     assert sorted(found) == expected_collocations(rows, 30, most)
 
 
+def test_counting_phrases_takes_little_memory():
+    """Made-up text of 12 MB; the table of frequent phrases alone takes 32 MiB."""
+    texts = [" ".join(f"w{i * doc % 997}" for i in range(2000)) for doc in range(1200)]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "lang": ["en"] * len(texts)})
+    tracemalloc.start()
+    counted = list(phrases._count_shard([], 0, 2)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(sum(b.column("n").to_pylist()) for b in counted) == 2 * 2000 * len(texts)
+    assert peak < 100e6
+
+
 def expected_codes(vectors):
     whole = {i: [math.floor(4096 * x) for x in v] for i, v in vectors}
     size = len(next(iter(whole.values()))) // 8
