@@ -92,7 +92,7 @@ def test_clustering_job_matches_its_queries(spark, sf0001, tmp_out):
 def test_interrupted_save_is_fitted_again(spark, sf0001, tmp_out):
     """Leaves what a stopped save leaves: the metadata of a model without its stages."""
     posts.read_posts(spark, sf0001).where("post_id % 4 = 0").write.parquet(f"{tmp_out}/posts.parquet")
-    root = posts._model_key(spark, tmp_out, "model", posts.FOREST)
+    root = posts.results_path(spark, tmp_out, "model", posts.FOREST)
     spark.createDataFrame([("{}",)], "value string").write.text(f"{root}/models/stopped/metadata")
     assert posts.forest_fit(spark, tmp_out).count() == 50
     assert not posts.saved_text_model_path(spark, tmp_out).endswith("stopped")
