@@ -76,14 +76,19 @@ def _drawn_times() -> np.ndarray:
 DRAWN_TIMES = _drawn_times()
 
 
-def _bootstrap(draws: np.ndarray, num_trees: int) -> np.ndarray:
-    """How often each tree (rows) drew each post (columns); ``draws`` has a random long per post."""
+def _draws(draws: np.ndarray, num_trees: int) -> np.ndarray:
+    """How often each post (rows) was drawn by each tree (columns); ``draws`` has a random long per post."""
     words = -(-num_trees // 4)
     mixed = draws.view(np.uint64)[:, None] + np.arange(1, words + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     mixed ^= mixed >> np.uint64(31)
-    return np.ascontiguousarray(DRAWN_TIMES[mixed.view(np.uint16)[:, :num_trees]].T)
+    return DRAWN_TIMES.take(mixed.view(np.uint16)[:, :num_trees])
+
+
+def _bootstrap(draws: np.ndarray, num_trees: int) -> np.ndarray:
+    """How often each tree (rows) drew each post (columns)."""
+    return np.ascontiguousarray(_draws(draws, num_trees).T)
 
 
 @dataclass(frozen=True)
@@ -172,37 +177,31 @@ def _count_cells(trees: Trees, depth: int, is_open: np.ndarray, choices: _Choice
     """Count the drawn posts of every open node of a level by bucket, number of tokens and label."""
     num_trees, nodes = is_open.shape
     _, groups, slots = choices.members.shape
-    useful = np.ones(trees.num_features, bool)
-    useful[idle] = False
     shuffle_of = np.arange(num_trees) % SHUFFLES
+    # By bucket and tree. Idle buckets and closed nodes have group numbers of their own, which never meet.
+    kind = np.min_scalar_type(groups + 1)
+    group_of, slot_of = choices.group[shuffle_of].T.astype(kind), choices.slot[shuffle_of].T.ravel()
+    group_of[idle] = groups
+    asked = np.where(is_open, choices.drawn, groups + 1).astype(kind).ravel()
 
     def cells(posts: _Posts) -> np.ndarray:
         """The cells of all drawn posts, with how often they were drawn."""
-        times, n = _bootstrap(posts.column("draw"), num_trees), posts.columns.num_rows
-        tree, row = np.divmod(np.flatnonzero(times), n)
-        node = _walk(posts, trees, depth, tree, row) + tree * nodes
-        counted = np.flatnonzero(is_open.ravel().take(node))
-        if len(counted) < len(node):
-            tree, row, node = tree.take(counted), row.take(counted), node.take(counted)
-        # The entries of each post by group, for every shuffle; idle buckets come last and are not asked for.
-        ends = n * groups + 1
-        keys = [np.where(useful, group, ends).take(posts.bucket) + posts.row * groups for group in choices.group]
-        keys = [np.minimum(key, ends - 1).astype(np.min_scalar_type(ends)) for key in keys]
-        order = np.concatenate([np.argsort(key, kind="stable") for key in keys])
-        sizes = np.concatenate([np.bincount(key, minlength=ends) for key in keys])
-        first = np.cumsum(sizes) - sizes
-        wanted = (shuffle_of * ends).take(tree)
-        wanted += row * groups
-        wanted += choices.drawn.ravel().take(node)
-        found = np.flatnonzero(sizes.take(wanted))
-        held = sizes.take(wanted.take(found))
-        # All entries of the wanted groups, which lie side by side in ``order``.
-        pair = np.repeat(found, held)
-        entry = order.take(np.arange(len(pair)) + np.repeat(first.take(wanted.take(found)) - (np.cumsum(held) - held), held))
-        tree, row, bucket = tree.take(pair), row.take(pair), posts.bucket.take(entry)
-        place = node.take(pair) * slots + choices.slot[shuffle_of.take(tree), bucket]
-        low = posts.count.take(entry) << 1 | posts.column("positive").take(row)
-        return (place << (COUNT_BITS + 1) | low) << DRAWN_BITS | times[tree, row]
+        times = _draws(posts.column("draw"), num_trees)
+        drawn = np.flatnonzero(times)
+        row = drawn // num_trees
+        tree = drawn - row * num_trees
+        node, wanted = np.zeros(times.size, np.int64), np.full(times.size, groups + 1, kind)
+        node[drawn] = _walk(posts, trees, depth, tree, row) + tree * nodes
+        wanted[drawn] = asked.take(node.take(drawn))
+        # Every entry of a post against all trees at once.
+        meets = wanted.reshape(times.shape).take(posts.row, axis=0) == group_of.take(posts.bucket, axis=0)
+        found = np.flatnonzero(meets)
+        entry = found // num_trees
+        tree = found - entry * num_trees
+        pair = (posts.row * num_trees).take(entry) + tree
+        place = node.take(pair) * slots + slot_of.take((posts.bucket * num_trees).take(entry) + tree)
+        low = (posts.count << 1 | posts.column("positive").take(posts.row)).take(entry)
+        return (place << (COUNT_BITS + 1) | low) << DRAWN_BITS | times.ravel().take(pair)
 
     def summed(held: list[np.ndarray]) -> pa.RecordBatch:
         packed = np.sort(np.concatenate(held))
