@@ -209,3 +209,11 @@ def test_weekly_refresh_goes_on_where_it_stopped(spark, sf0001, tmp_out):
     assert all(r.promoted == (r.candidate_auc > r.current_auc) for r in found[1:])
     assert (sentiment_refresh.model_in_use(spark, tmp_out) == before) == (not any(r.promoted for r in found[len(some) :]))
     dated.unpersist()
+
+
+def test_car_prices_are_compared_without_broadcasts(spark, sf0001, capsys):
+    checked = cars.car_price_check(spark, sf0001)
+    assert checked.collect()
+    checked.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
