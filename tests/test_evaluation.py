@@ -217,3 +217,17 @@ def test_car_prices_are_compared_without_broadcasts(spark, sf0001, capsys):
     checked.explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+@pytest.mark.parametrize("name", ["sentiment_learning_curve"])
+def test_models_read_posts_that_were_prepared_once(spark, sf0001, monkeypatch, name):
+    class Stopped(Exception):
+        pass
+
+    def fit(train, *_):
+        raise Stopped(train.inputFiles())
+
+    monkeypatch.setattr(sentiment_evaluation, "fit_text_model", fit)
+    with pytest.raises(Stopped) as stopped:
+        getattr(sentiment_evaluation, name)(spark, sf0001)
+    assert not any("posts.parquet" in file for file in stopped.value.args[0])
