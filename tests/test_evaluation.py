@@ -219,7 +219,7 @@ def test_car_prices_are_compared_without_broadcasts(spark, sf0001, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
-@pytest.mark.parametrize("name", ["sentiment_learning_curve", "sentiment_label_review"])
+@pytest.mark.parametrize("name", ["sentiment_learning_curve", "sentiment_label_review", "sentiment_time_holdout"])
 def test_models_read_posts_that_were_prepared_once(spark, sf0001, monkeypatch, name):
     class Stopped(Exception):
         pass
