@@ -231,3 +231,10 @@ def test_models_read_posts_that_were_prepared_once(spark, sf0001, monkeypatch, n
     with pytest.raises(Stopped) as stopped:
         getattr(sentiment_evaluation, name)(spark, sf0001)
     assert not any("posts.parquet" in file for file in stopped.value.args[0])
+
+
+def test_segments_read_points_that_were_prepared_once(spark, sf0001, monkeypatch):
+    read, fit = [], cars.fit_kmeans_many
+    monkeypatch.setattr(cars, "fit_kmeans_many", lambda df, *args, **kwargs: read.extend(df.inputFiles()) or fit(df, *args, **kwargs))
+    assert cars.car_segment_count(spark, sf0001, ks=(2,)).count() == 1
+    assert read and not any("car_specs.parquet" in file for file in read)
