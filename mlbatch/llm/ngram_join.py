@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mlbatch.llm.components import connected_components
-from mlbatch.llm.tables import broadcast_if_small, salted_join, saved
+from mlbatch.llm.tables import broadcast_if_small, delete_past_shuffles, salted_join, saved
 from mlbatch.llm.words import SPACED, shingle_hashes, split_words, text_buffer, text_slices
 
 # Words in an n-gram.
@@ -244,8 +244,11 @@ def _class_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
         .where(MAY_DIFFER * F.coalesce("n_unique", F.lit(0)) <= F.col("n_shingles"))
         .select(F.col("first_id").alias("doc_id"), "set_key")
     )
+    open_classes = broadcast_if_small(open_classes)
+    # The first count is the largest shuffle of all.
+    delete_past_shuffles(docs.sparkSession)
     sets = saved(
-        docs.join(broadcast_if_small(open_classes), "doc_id").select("doc_id", "set_key", "text")
+        docs.join(open_classes, "doc_id").select("doc_id", "set_key", "text")
         .mapInArrow(_full_sets, "node long, grams array<long>")
         .select(F.monotonically_increasing_id().alias("row"), "node", F.size("grams").alias("n"), "grams")
     )
@@ -256,6 +259,7 @@ def _class_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
         once.join(unique, once.node == unique.owner, "left")
         .select("row", F.coalesce("n_unique", F.lit(0)).alias("n_unique"), "n").where(MAY_DIFFER * F.col("n_unique") <= F.col("n"))
     )
+    delete_past_shuffles(docs.sparkSession)
     sets = sets.join(broadcast_if_small(chosen.drop("n")), "row").select("node", "n_unique", "n", "grams")
     ordered = sets.mapInArrow(_reordered(_most_widespread(widespread)), "node long, n_unique long, n int, grams array<long>")
     return _group_links(saved(ordered))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,16 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def delete_past_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of steps whose results are saved and whose tables are out of use.
+
+    Spark deletes them after Python and the driver's JVM have collected the objects that stand for them. With much free
+    memory that may take until the end of the job, and the shuffles of all steps lie on the disks together.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def broadcast_if_small(df: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast when a narrow, already saved table has few rows; else Spark shuffles it."""
     return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df

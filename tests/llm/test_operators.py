@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -371,3 +372,25 @@ def test_mixture_targets_follow_the_rule(spark):
             source = row.document.source
             expected = 2 * sizes[source] if source in full else level * weights[source]
             assert row.target == pytest.approx(expected) and abs(row.taken - row.target) <= 1
+
+
+def test_join_deletes_shuffles_on_the_way(spark, rows, monkeypatch):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    delete, deleted = ngram_join.delete_past_shuffles, []
+
+    def shuffled():
+        return set(re.findall(r"shuffle_\d+", disk.getAllFiles().mkString("\n")))
+
+    def watched(session):
+        own = shuffled() - before
+        delete(session)
+        # Spark deletes the files in the background.
+        until = time.monotonic() + 10
+        while own <= shuffled() and time.monotonic() < until:
+            time.sleep(0.1)
+        deleted.append(own - shuffled())
+
+    monkeypatch.setattr(ngram_join, "delete_past_shuffles", watched)
+    before = shuffled()
+    similar_documents(table(spark, rows))
+    assert len(deleted) == 2 and all(deleted)
