@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mlbatch.operators.forest import ForestParams, fit_text_model, forest_posts, grid, idle_buckets, score_columns
 from mlbatch.operators.text import hashed_counts, tokenize
+from mlbatch.operators import trees as counting
 from mlbatch.operators.trees import _bootstrap, grow_trees, score_posts
 from mlbatch.operators.tuning import cross_validate
 
@@ -75,3 +76,15 @@ def test_search_grows_one_forest_for_each_bucket_count_and_fold(spark, texts, mo
     folds = tokenize(texts).withColumn("fold", (F.col("post_id") % 2).cast("int"))
     assert cross_validate(spark, folds, grid([5, 20], [2, 3], [2, 3]), "post_id").where("auc > 0.5").count() == 16
     assert sorted(grown) == [(5, 3, 3)] * 2 + [(20, 3, 3)] * 2
+
+
+def test_a_task_adds_up_its_counts(texts, monkeypatch):
+    """However many posts a task reads, it passes every count on once."""
+    batches, none = _rows(texts, 6).toArrow().combine_chunks().to_batches(), np.array([], int)
+    root = counting.Trees(6, np.full((3, 3), 6), np.zeros((3, 3)), np.zeros((3, 3)), np.ones((3, 3, 2)))
+    count = counting._count_cells(root, 0, np.ones((3, 1), bool), counting._choices(1, 3, 0, 6), none)
+    once = next(count(iter(batches)))
+    monkeypatch.setattr(counting, "HELD_CELLS", 500)
+    many = list(count(iter(batches * 20)))
+    assert len(many) == 1 and many[0].column("cell") == once.column("cell")
+    assert many[0].column("n").to_pylist() == [20 * n for n in once.column("n").to_pylist()]
