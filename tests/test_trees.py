@@ -88,3 +88,11 @@ def test_a_task_adds_up_its_counts(texts, monkeypatch):
     many = list(count(iter(batches * 20)))
     assert len(many) == 1 and many[0].column("cell") == once.column("cell")
     assert many[0].column("n").to_pylist() == [20 * n for n in once.column("n").to_pylist()]
+
+
+def test_search_deals_posts_out_once(spark, texts, monkeypatch):
+    dealt = []
+    monkeypatch.setattr("mlbatch.operators.tuning.spread", lambda df, key: dealt.append(key) or df)
+    folds = tokenize(texts).withColumn("fold", (F.col("post_id") % 3 % 2).cast("int"))
+    sizes = cross_validate(spark, folds, grid([5, 20], [2], [2]), "post_id").select("fold", "n_fit", "n_eval").distinct()
+    assert dealt == ["post_id"] and sorted(map(tuple, sizes.collect())) == [(0, 100, 200), (1, 200, 100)]
